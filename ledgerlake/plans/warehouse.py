@@ -14,12 +14,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import quality
 from ledgerlake.operators.cleaning import clean_sales, flag_returns
+from ledgerlake.sources.csv import read_sales_csv
 from ledgerlake.tables import ALL_SCHEMAS, MARKETPLACE_TABLES, SALES_TABLE, read_sales, read_table
-from ledgerlake.workspace import fresh_dir
+from ledgerlake.sources.files import exists
+from ledgerlake.workspace import checkpoint_root, fresh_dir
 
 NAMESPACES = ("staging", "analytics", "utils")
 
@@ -129,6 +132,104 @@ def no_key_violations(tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"star key violations: {bad}")
 
 
+# --------------------------------------------------------------------------
+# Incremental loads
+# --------------------------------------------------------------------------
+
+def load_fact(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Load a batch of cleaned lines into analytics.fact_sales.
+
+    The first load writes the fact; later loads append, numbering the new
+    rows from the existing maximum id + 1 without rewriting earlier rows.
+    """
+    spark, path = wh.spark, wh.path("analytics", "fact_sales")
+    if not exists(spark, path):
+        return wh.save("analytics", "fact_sales", dims.fact_sales(batch_clean),
+                       check=lambda written: no_key_violations({"fact_sales": written}))
+    top = spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
+    return wh.append("analytics", "fact_sales", dims.fact_sales(batch_clean, start=top + 1))
+
+
+def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Merge a batch into analytics.dim_customer: insert new customers, update changed countries.
+
+    A companion table keeps when each country was last seen, so merging
+    batches equals resolving all their lines at once. The merged state is
+    checkpointed before it replaces the stored one, which it was read from.
+    """
+    spark, state_path = wh.spark, wh.path("analytics", "dim_customer_state")
+    checkpoint_root(spark)
+    if exists(spark, state_path):
+        merged = dims.merge_customer_state(spark.read.parquet(state_path), batch_clean)
+        state = merged.checkpoint(eager=True)
+    else:
+        state = dims.customer_country_state(batch_clean)
+    wh.save("analytics", "dim_customer_state", state)
+    return wh.save("analytics", "dim_customer", spark.table("analytics.dim_customer_state").select(
+        "customer_id", "country"), check=lambda written: no_key_violations({"dim_customer": written}))
+
+
+# --------------------------------------------------------------------------
+# The whole build: file -> staging -> cleaned -> dimensions -> fact
+# --------------------------------------------------------------------------
+
+BUILD_STEPS = ("Data Ingestion", "Data Cleaning", "Dimension Loading", "Fact Table Loading")
+
+BUILD_STATUS_SCHEMA = StructType([
+    StructField("step", StringType()),
+    StructField("status", StringType()),
+    StructField("records", LongType()),
+])
+
+
+def build_warehouse(spark: SparkSession, source: str | list[str], root: str) -> DataFrame:
+    """Ingest a sales-line CSV and build the star, stopping at the first failed step.
+
+    Returns one (step, status, records) row per step: 'success' with the
+    rows written, 'failed', or 'skipped' after a failure. Every layer is
+    written, checked and then registered; a rerun replaces all layers.
+    """
+    wh = Warehouse(spark, root)
+    wh.create_namespaces()
+
+    def ingest() -> int:
+        return wh.save("staging", "sales_lines", read_sales_csv(spark, source)).count()
+
+    def clean() -> int:
+        return wh.save("staging", "sales_clean", clean_sales(spark.table("staging.sales_lines"))).count()
+
+    def dimensions() -> int:
+        cleaned = spark.table("staging.sales_clean")
+        built = {
+            "dim_date": dims.dim_date(cleaned), "dim_product": dims.dim_product(cleaned),
+            "dim_customer": dims.dim_customer(cleaned), "dim_invoice": dims.dim_invoice(cleaned),
+        }
+        total = 0
+        for name, df in built.items():
+            saved = wh.save("analytics", name, df,
+                            check=lambda written, n=name: no_key_violations({n: written}))
+            total += saved.count()
+        return total
+
+    def fact() -> int:
+        built = dims.fact_sales(spark.table("staging.sales_clean"))
+        saved = wh.save("analytics", "fact_sales", built,
+                        check=lambda written: no_key_violations({"fact_sales": written}))
+        return saved.count()
+
+    statuses, failed = [], False
+    for step, run in zip(BUILD_STEPS, (ingest, clean, dimensions, fact)):
+        if failed:
+            statuses.append((step, "skipped", None))
+            continue
+        try:
+            statuses.append((step, "success", int(run())))
+        except Exception:  # the step's failure is the reported status
+            statuses.append((step, "failed", None))
+            failed = True
+    return spark.createDataFrame(statuses, BUILD_STATUS_SCHEMA)
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of tables
 # --------------------------------------------------------------------------
