@@ -92,13 +92,26 @@ def export_result(df: DataFrame, root: str, name: str) -> str:
     two stay apart when read back.
     """
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with the result's column names and types."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
