@@ -10,6 +10,7 @@ query is reported as success without its file.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,22 +42,38 @@ MANIFEST_SCHEMA = StructType([
 ])
 
 
+def _materialise(name: str, query, t: Marketplace, path: str, run: str) -> tuple:
+    try:
+        obs = Observation(f"report_{name}_{run}")
+        result = query(t).observe(obs, F.count(F.lit(1)).alias("rows"))
+        result.write.mode("overwrite").option("header", True).csv(path)
+        return (name, "success", int(obs.get["rows"]), path, None)
+    except Exception as exc:  # recorded in the manifest; the run goes on
+        reason = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+        return (name, "failed", None, path, reason)
+
+
 def business_report(
-    spark: SparkSession, t: Marketplace, root: str, at: dt.datetime | None = None, queries=None
+    spark: SparkSession,
+    t: Marketplace,
+    root: str,
+    at: dt.datetime | None = None,
+    queries=None,
+    concurrency: int = 4,
 ) -> DataFrame:
-    """Run the report queries, write each result, and return the run's manifest."""
+    """Run the report queries, write each result, and return the run's manifest.
+
+    The queries are independent, so up to ``concurrency`` of them are
+    submitted at once from driver threads and share the cluster's slots.
+    """
     run = (at or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
-    manifest = []
-    for name, query in (queries or REPORT_QUERIES).items():
-        path = f"{root.rstrip('/')}/results/{run}/{name}"
-        try:
-            obs = Observation(f"report_{name}_{run}")
-            result = query(t).observe(obs, F.count(F.lit(1)).alias("rows"))
-            result.write.mode("overwrite").option("header", True).csv(path)
-            manifest.append((name, "success", int(obs.get["rows"]), path, None))
-        except Exception as exc:  # recorded in the manifest; the run goes on
-            reason = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-            manifest.append((name, "failed", None, path, reason))
+    todo = list((queries or REPORT_QUERIES).items())
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [
+            pool.submit(_materialise, name, query, t, f"{root.rstrip('/')}/results/{run}/{name}", run)
+            for name, query in todo
+        ]
+        manifest = [f.result() for f in futures]
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 

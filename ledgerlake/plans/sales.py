@@ -213,9 +213,9 @@ def return_rates(sales: DataFrame) -> DataFrame:
 # Approximate dashboards
 # --------------------------------------------------------------------------
 
-# HyperLogLog++ relative standard deviation: 1% keeps every estimate well
-# inside a 10% error band; buffers stay a few kilobytes per group.
-APPROX_RSD = 0.01
+# HyperLogLog++ relative standard deviation: at 2% a 10% error band is five
+# standard deviations wide, and each group's buffer stays about 3 KB.
+APPROX_RSD = 0.02
 
 
 def approx_daily_customers(sales: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
