@@ -104,10 +104,16 @@ def export_result(df: DataFrame, root: str, name: str) -> str:
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back with the result's column names and types."""
+    """Read an export back with the result's column names and types.
+
+    An unquoted empty field is NULL and a quoted ``""`` an empty string: the
+    reader's NULL token is set to a character that never occurs in text, so
+    only the parser's own empty-field marker maps to NULL.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
