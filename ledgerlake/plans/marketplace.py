@@ -24,7 +24,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.numeric import mean_rounded, money, percent_of, round_money
+from ledgerlake.functions.numeric import (
+    mean_rounded,
+    money,
+    percent_of,
+    ratio_rounded,
+    round_money,
+)
 from ledgerlake.operators.ranking import share_of_total, top_k
 from ledgerlake.tables import Marketplace
 
@@ -418,6 +424,66 @@ def executive_dashboard_full(t: Marketplace) -> DataFrame:
     return _dashboard(t, short=False, products=True, delivered_label="Delivery Success Rate %")
 
 
+# --------------------------------------------------------------------------
+# Delivery and review follow-up
+# --------------------------------------------------------------------------
+
+def _seconds_between(start: str, end: str) -> Column:
+    return F.timestamp_diff("SECOND", F.col(start), F.col(end))
+
+
+def seller_delivery_performance(t: Marketplace) -> DataFrame:
+    """Late deliveries per seller state, for carrier and seller follow-up.
+
+    Over delivered orders having both a delivery and an estimated date, each
+    order counts once for every seller state that sold an item in it.
+    ``late_percentage`` is late orders x 100 / orders (2 dp) and
+    ``avg_days_late`` the mean delay of late orders in days (2 dp; NULL
+    without late orders). Items are reduced to distinct (order, state) pairs
+    before meeting the orders.
+    """
+    delivered, estimate = "order_delivered_customer_date", "order_estimated_delivery_date"
+    orders = t.orders.where(
+        (F.col("order_status") == "delivered") & F.col(delivered).isNotNull()
+        & F.col(estimate).isNotNull()
+    ).select("order_id", delivered, estimate)
+    order_states = (
+        t.order_items.select("order_id", "seller_id")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    late = F.col(delivered) > F.col(estimate)
+    per_state = order_states.join(orders, "order_id", "inner").groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.sum(F.when(late, _seconds_between(estimate, delivered))).alias("_late_seconds"),
+    )
+    return per_state.select(
+        "seller_state", "delivered_orders", "late_orders",
+        percent_of(F.col("late_orders"), F.col("delivered_orders")).alias("late_percentage"),
+        ratio_rounded(F.col("_late_seconds"), F.col("late_orders") * 86400, 2).alias("avg_days_late"),
+    ).orderBy(F.desc("late_percentage"), F.asc_nulls_first("seller_state"))
+
+
+def review_response_times(t: Marketplace) -> DataFrame:
+    """Per review score: answered reviews and the mean and longest hours to answer (2 dp)."""
+    answered = t.order_reviews.where(
+        F.col("review_answer_timestamp").isNotNull() & F.col("review_creation_date").isNotNull()
+    )
+    seconds = _seconds_between("review_creation_date", "review_answer_timestamp")
+    per_score = answered.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("answered_reviews"),
+        F.sum(seconds).alias("_sum"),
+        F.max(seconds).alias("_max"),
+    )
+    return per_score.select(
+        "review_score", "answered_reviews",
+        ratio_rounded(F.col("_sum"), F.col("answered_reviews") * 3600, 2).alias("avg_hours_to_answer"),
+        ratio_rounded(F.col("_max"), F.lit(3600), 2).alias("max_hours_to_answer"),
+    ).orderBy(F.desc_nulls_last("review_score"))
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -498,6 +564,8 @@ customer_retention_by_person_job = _job(customer_retention_by_person)
 executive_dashboard_job = _job(executive_dashboard)
 quick_stats_job = _job(quick_stats)
 executive_dashboard_full_job = _job(executive_dashboard_full)
+seller_delivery_performance_job = _job(seller_delivery_performance)
+review_response_times_job = _job(review_response_times)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -748,3 +816,44 @@ LEFT JOIN mk_products p ON i.product_id = p.product_id
 LEFT JOIN mk_category_translation t ON p.product_category_name = t.product_category_name
 LEFT JOIN mk_sellers s ON i.seller_id = s.seller_id
 """
+
+
+def _signed_ratio_sql(numer: str, denom: str, digits: int) -> str:
+    """Half-away-from-zero rounding of an integral ratio with a positive denominator."""
+    return (f"SIGN({numer}) * CAST((2 * ABS({numer}) * {10 ** digits} + ({denom})) // (2 * ({denom}))"
+            f" AS DOUBLE) / {10 ** digits}")
+
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH os AS (
+  SELECT DISTINCT i.order_id, s.seller_state
+  FROM mk_order_items i JOIN mk_sellers s ON i.seller_id = s.seller_id),
+d AS (
+  SELECT os.seller_state,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+         date_diff('second', o.order_estimated_delivery_date, o.order_delivered_customer_date) AS secs
+  FROM os JOIN mk_orders o ON os.order_id = o.order_id
+  WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL),
+g AS (
+  SELECT seller_state, COUNT(*) AS delivered_orders, COUNT(*) FILTER (WHERE late) AS late_orders,
+         SUM(secs) FILTER (WHERE late) AS late_secs
+  FROM d GROUP BY seller_state)
+SELECT seller_state, delivered_orders, late_orders,
+       {_pct_sql('late_orders', 'delivered_orders')} AS late_percentage,
+       CASE WHEN late_orders > 0 THEN {_signed_ratio_sql('late_secs', 'late_orders * 86400', 2)} END
+         AS avg_days_late
+FROM g ORDER BY late_percentage DESC, seller_state NULLS FIRST
+"""
+
+REVIEW_RESPONSE_TIMES_SQL = f"""
+WITH r AS (
+  SELECT review_score, date_diff('second', review_creation_date, review_answer_timestamp) AS secs
+  FROM mk_order_reviews
+  WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL),
+g AS (SELECT review_score, COUNT(*) AS n, SUM(secs) AS s, MAX(secs) AS m FROM r GROUP BY review_score)
+SELECT review_score, n AS answered_reviews,
+       {_signed_ratio_sql('s', 'n * 3600', 2)} AS avg_hours_to_answer,
+       {_signed_ratio_sql('m', '3600', 2)} AS max_hours_to_answer
+FROM g ORDER BY review_score DESC NULLS LAST
+"""

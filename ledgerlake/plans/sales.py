@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calendar import month_start, sale_date
-from ledgerlake.functions.numeric import line_amount
+from ledgerlake.functions.numeric import line_amount, percent_of
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.tables import read_sales
 
@@ -289,6 +289,43 @@ def customer_segmentation(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# Cohorts
+# --------------------------------------------------------------------------
+
+def monthly_customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, with the share
+    still buying in each later month.
+
+    A purchase is a line with a customer, a date and a positive quantity.
+    Per (cohort_month, months_since): ``cohort_customers`` (customers whose
+    first purchase month is the cohort), ``active_customers`` (those buying
+    in that month) and ``retention_percentage`` (2 dp). The first month of a
+    customer is a window over that customer's purchase months, which are at
+    most the months of the data, so no task ever holds an unbounded group.
+    """
+    months = (
+        sales.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
+                    & (F.col("quantity") > 0))
+        .select("customer_id", month_start().alias("month"))
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    index = F.year("month") * 12 + F.month("month")
+    cohort_index = F.year("cohort_month") * 12 + F.month("cohort_month")
+    active = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", (index - cohort_index).cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_customers", size).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        percent_of(F.col("active_customers"), F.col("cohort_customers")).alias("retention_percentage"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of tables
 # --------------------------------------------------------------------------
@@ -357,6 +394,10 @@ def customer_segmentation_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_segmentation(read_sales(spark, root))
 
 
+def monthly_customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_customer_cohorts(read_sales(spark, root))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the exact queries return
 # --------------------------------------------------------------------------
@@ -471,3 +512,24 @@ SELECT stock_code, units_sold, units_returned,
          AS return_rate
 FROM s
 """
+
+MONTHLY_CUSTOMER_COHORTS_SQL = """
+WITH a AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS TIMESTAMP) AS m
+  FROM retail_sales_raw
+  WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL AND quantity > 0),
+f AS (SELECT m, MIN(m) OVER (PARTITION BY customer_id) AS c FROM a),
+g AS (
+  SELECT c AS cohort_month,
+         CAST((year(m) * 12 + month(m)) - (year(c) * 12 + month(c)) AS INTEGER) AS months_since,
+         COUNT(*) AS active_customers
+  FROM f GROUP BY 1, 2),
+s AS (
+  SELECT *, MAX(CASE WHEN months_since = 0 THEN active_customers END)
+              OVER (PARTITION BY cohort_month) AS cohort_customers
+  FROM g)
+SELECT cohort_month, months_since, cohort_customers, active_customers,
+       CAST((2 * active_customers * 10000 + cohort_customers) // (2 * cohort_customers) AS DOUBLE)
+         / 100 AS retention_percentage
+FROM s
+"""

@@ -30,6 +30,8 @@ CASES = [
     (mk.seller_ranking_job, mk.SELLER_RANKING_SQL, True),
     (mk.customer_retention_job, mk.CUSTOMER_RETENTION_SQL, True),
     (mk.customer_retention_by_person_job, mk.CUSTOMER_RETENTION_BY_PERSON_SQL, True),
+    (mk.seller_delivery_performance_job, mk.SELLER_DELIVERY_PERFORMANCE_SQL, True),
+    (mk.review_response_times_job, mk.REVIEW_RESPONSE_TIMES_SQL, True),
 ]
 
 

@@ -21,6 +21,7 @@ CASES = [
     (sales.top_refunds_by_magnitude_job, sales.TOP_REFUNDS_BY_MAGNITUDE_SQL, True),
     (sales.daily_trend_job, sales.DAILY_TREND_SQL, True),
     (sales.return_rates_job, sales.RETURN_RATES_SQL, False),
+    (sales.monthly_customer_cohorts_job, sales.MONTHLY_CUSTOMER_COHORTS_SQL, False),
 ]
 
 
