@@ -501,24 +501,24 @@ def order_lines_wide(t: Marketplace) -> DataFrame:
 
     Every lookup is a left join on a unique key, so each item is kept exactly
     once and gets NULL where nothing matches; the category is 'Unknown' when
-    missing or untranslated.
+    missing or untranslated. Dimensions are joined to each other first
+    (orders with customers, products with category names), so the item table
+    meets one lookup per key it carries.
     """
-    orders = t.orders.select(
+    order_attrs = t.orders.select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
-    )
-    customers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
-    products = t.products.select("product_id", "product_category_name")
-    sellers = t.sellers.select("seller_id", "seller_state")
+    ).join(t.customers.select("customer_id", "customer_unique_id", "customer_state"),
+           "customer_id", "left").drop("customer_id")
+    product_attrs = t.products.select("product_id", "product_category_name").join(
+        t.category_translation, "product_category_name", "left")
     wide = (
         t.order_items.select(
             "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
         )
-        .join(orders, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(products, "product_id", "left")
-        .join(t.category_translation, "product_category_name", "left")
-        .join(sellers, "seller_id", "left")
+        .join(order_attrs, "order_id", "left")
+        .join(product_attrs, "product_id", "left")
+        .join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
         .withColumn(
             "category", F.coalesce(F.col("product_category_name_english"), F.lit("Unknown"))
         )

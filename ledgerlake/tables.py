@@ -104,13 +104,26 @@ def read_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 class Marketplace:
-    """Lazy accessors for the marketplace tables of one folder."""
+    """Lazy accessors for the marketplace tables, ``t.orders`` for ``mk_orders``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    Tables come from a folder of tables, or from DataFrames given by name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
+        self.spark, self.root, self.frames = spark, root, dict(frames or {})
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Marketplace":
+        """Tables given as DataFrames, keyed by short name (``orders=...``)."""
+        return cls(spark, None, {f"mk_{k}": v for k, v in frames.items()})
 
     def __getattr__(self, short: str) -> DataFrame:
         name = f"mk_{short}"
         if name not in MARKETPLACE_SCHEMAS:
             raise AttributeError(short)
+        if name in self.frames:
+            return self.frames[name]
+        if self.root is None:
+            return self.spark.createDataFrame([], MARKETPLACE_SCHEMAS[name])
         return read_table(self.spark, self.root, name)
