@@ -21,7 +21,50 @@ from ledgerlake.sources.catalog import SqlRun, run_sql
 from ledgerlake.tables import MARKETPLACE_TABLES, SALES_TABLE, read_sales, read_table, table_path
 from ledgerlake.workspace import fresh_dir
 
-# The six analytics views over the raw staging lines, in listing order.
+# The six analytics views over the raw staging lines, as Spark SQL. A view
+# defined by SQL text is analysed afresh on every use, so it always reads the
+# staging table as it is now. Each equals the DataFrame query of the same
+# name in ledgerlake.plans.sales.
+_AMOUNT = "quantity * price"
+SALES_VIEW_SQL = {
+    "vw_daily_revenue": f"""
+        SELECT CAST(invoice_date AS DATE) AS sale_date, SUM({_AMOUNT}) AS daily_revenue,
+               COUNT(DISTINCT invoice) AS daily_orders,
+               COUNT(DISTINCT customer_id) AS daily_customers
+        FROM {{staging}} GROUP BY CAST(invoice_date AS DATE)""",
+    "vw_customer_summary": f"""
+        SELECT customer_id, country, COUNT(DISTINCT invoice) AS total_orders,
+               SUM({_AMOUNT}) AS total_spent, MIN(invoice_date) AS first_purchase,
+               MAX(invoice_date) AS last_purchase
+        FROM {{staging}} WHERE customer_id IS NOT NULL GROUP BY customer_id, country""",
+    "vw_product_performance": f"""
+        SELECT stock_code, description, COUNT(DISTINCT invoice) AS times_ordered,
+               SUM(quantity) AS total_quantity, SUM({_AMOUNT}) AS total_revenue,
+               CAST(SUM(price) AS DOUBLE) / COUNT(price) AS avg_price
+        FROM {{staging}} GROUP BY stock_code, description""",
+    "vw_returns_analysis": f"""
+        SELECT stock_code, description, COUNT(1) AS return_count,
+               SUM(quantity) AS total_returned_quantity, SUM({_AMOUNT}) AS total_refund_amount
+        FROM {{staging}} WHERE quantity < 0 GROUP BY stock_code, description""",
+    "vw_regional_performance": f"""
+        SELECT country, total_customers, total_orders, total_revenue,
+               CASE WHEN total_revenue = MAX(total_revenue) OVER ()
+                    THEN 'TOP PERFORMING' ELSE 'OTHER' END AS performance_rank
+        FROM (SELECT country, COUNT(DISTINCT customer_id) AS total_customers,
+                     COUNT(DISTINCT invoice) AS total_orders, SUM({_AMOUNT}) AS total_revenue
+              FROM {{staging}} GROUP BY country) c
+        ORDER BY total_revenue DESC NULLS FIRST, country ASC NULLS FIRST""",
+    "vw_monthly_regional_sales": f"""
+        SELECT country, sale_month, monthly_revenue,
+               CAST(RANK() OVER (PARTITION BY sale_month ORDER BY monthly_revenue DESC NULLS FIRST)
+                    AS INT) AS region_rank
+        FROM (SELECT country,
+                     CAST(trunc(CAST(invoice_date AS DATE), 'MONTH') AS TIMESTAMP_NTZ) AS sale_month,
+                     SUM({_AMOUNT}) AS monthly_revenue
+              FROM {{staging}} GROUP BY 1, 2) m""",
+}
+
+# The DataFrame query each view equals.
 SALES_VIEWS = {
     "vw_daily_revenue": sales.daily_revenue,
     "vw_customer_summary": sales.customer_summary,
@@ -39,17 +82,11 @@ VIEW_COLUMNS_SCHEMA = StructType([
 
 
 def register_sales_views(spark: SparkSession, staging_table: str) -> DataFrame:
-    """Create or replace the six views over ``staging_table`` and list their columns.
-
-    Each view is the query's plan over the catalog table, so reading a view
-    after the staging table is refreshed reflects the new lines.
-    """
-    lines = spark.table(staging_table)
+    """Create or replace the six views over ``staging_table`` and list their columns."""
     rows = []
-    for view, query in SALES_VIEWS.items():
-        df = query(lines)
-        df.createOrReplaceTempView(view)
-        rows += [(view, i, c) for i, c in enumerate(df.columns, start=1)]
+    for view, body in SALES_VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {body.format(staging=staging_table)}")
+        rows += [(view, i, c) for i, c in enumerate(spark.table(view).columns, start=1)]
     return spark.createDataFrame(rows, VIEW_COLUMNS_SCHEMA)
 
 

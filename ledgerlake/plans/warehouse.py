@@ -14,18 +14,60 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import quality
-from ledgerlake.operators.cleaning import clean_sales, flag_returns
+from ledgerlake.operators.cleaning import clean_sales, drop_keyless, flag_returns
 from ledgerlake.sources.csv import read_sales_csv
-from ledgerlake.tables import ALL_SCHEMAS, MARKETPLACE_TABLES, SALES_TABLE, read_sales, read_table
+from ledgerlake.tables import (
+    ALL_SCHEMAS,
+    MARKETPLACE_TABLES,
+    SALES_TABLE,
+    STAGING_SCHEMA,
+    read_sales,
+    read_table,
+)
 from ledgerlake.sources.files import exists
 from ledgerlake.workspace import checkpoint_root, fresh_dir
 
 NAMESPACES = ("staging", "analytics", "utils")
 
+# Declared column types of the star schema.
+STAR_SCHEMAS = {
+    "dim_date": StructType([
+        StructField("date_key", IntegerType()), StructField("invoice_date", DateType()),
+        StructField("day", IntegerType()), StructField("month", IntegerType()),
+        StructField("year", IntegerType()), StructField("quarter", IntegerType()),
+        StructField("day_of_week", IntegerType()), StructField("is_weekend", BooleanType()),
+    ]),
+    "dim_product": StructType([
+        StructField("stock_code", StringType()), StructField("description", StringType()),
+    ]),
+    "dim_customer": StructType([
+        StructField("customer_id", DecimalType(10, 1)), StructField("country", StringType()),
+    ]),
+    "dim_invoice": StructType([
+        StructField("invoice_number", StringType()), StructField("customer_id", DecimalType(10, 1)),
+        StructField("invoice_date", DateType()), StructField("country", StringType()),
+    ]),
+    "fact_sales": StructType([
+        StructField("sales_id", LongType()), StructField("invoice_number", StringType()),
+        StructField("stock_code", StringType()), StructField("customer_id", DecimalType(10, 1)),
+        StructField("date_key", IntegerType()), StructField("quantity", IntegerType()),
+        StructField("unit_price", DecimalType(10, 2)), StructField("line_total", DecimalType(10, 2)),
+    ]),
+}
+
 
 class Warehouse:
     """A warehouse root: one Parquet folder per table, registered in the catalog."""
@@ -56,6 +98,13 @@ class Warehouse:
             check(written)
         return self.register(namespace, table)
 
+    def create(self) -> None:
+        """The namespaces plus empty typed staging and star tables."""
+        self.create_namespaces()
+        self.save("staging", "sales_lines", self.spark.createDataFrame([], STAGING_SCHEMA))
+        for name, schema in STAR_SCHEMAS.items():
+            self.save("analytics", name, self.spark.createDataFrame([], schema))
+
     def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
         df.write.mode("append").parquet(self.path(namespace, table))
         return self.register(namespace, table)
@@ -182,12 +231,23 @@ BUILD_STATUS_SCHEMA = StructType([
 ])
 
 
-def build_warehouse(spark: SparkSession, source: str | list[str], root: str) -> DataFrame:
+def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """Namespaces staging, analytics and utils, with empty typed tables."""
+    wh = Warehouse(spark, root)
+    wh.create()
+    return wh
+
+
+def build_warehouse(
+    spark: SparkSession, source: str | list[str], root: str, clean: bool = True
+) -> DataFrame:
     """Ingest a sales-line CSV and build the star, stopping at the first failed step.
 
     Returns one (step, status, records) row per step: 'success' with the
     rows written, 'failed', or 'skipped' after a failure. Every layer is
     written, checked and then registered; a rerun replaces all layers.
+    ``clean=False`` keeps the raw signs: the cleaned layer is then a copy of
+    staging without keyless lines, so returns stay negative in the fact.
     """
     wh = Warehouse(spark, root)
     wh.create_namespaces()
@@ -195,8 +255,10 @@ def build_warehouse(spark: SparkSession, source: str | list[str], root: str) ->
     def ingest() -> int:
         return wh.save("staging", "sales_lines", read_sales_csv(spark, source)).count()
 
-    def clean() -> int:
-        return wh.save("staging", "sales_clean", clean_sales(spark.table("staging.sales_lines"))).count()
+    def cleaning() -> int:
+        lines = spark.table("staging.sales_lines")
+        layer = clean_sales(lines) if clean else drop_keyless(lines)
+        return wh.save("staging", "sales_clean", layer).count()
 
     def dimensions() -> int:
         cleaned = spark.table("staging.sales_clean")
@@ -218,7 +280,7 @@ def build_warehouse(spark: SparkSession, source: str | list[str], root: str) ->
         return saved.count()
 
     statuses, failed = [], False
-    for step, run in zip(BUILD_STEPS, (ingest, clean, dimensions, fact)):
+    for step, run in zip(BUILD_STEPS, (ingest, cleaning, dimensions, fact)):
         if failed:
             statuses.append((step, "skipped", None))
             continue

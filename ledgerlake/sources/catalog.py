@@ -34,6 +34,13 @@ def _plain(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def scan(spark: SparkSession, table: str) -> DataFrame:
+    """A catalogued table or view by name, or a Parquet folder by path."""
+    if "/" in table or ":" in table:
+        return spark.read.parquet(table)
+    return spark.table(table)
+
+
 def table_folders(spark: SparkSession, root: str) -> dict[str, str]:
     """Sub-folders of ``root`` holding Parquet files, as {name: path}."""
     base = _plain(root).rstrip("/")

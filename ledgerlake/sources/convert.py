@@ -83,6 +83,13 @@ def sniff_line_separator(spark: SparkSession, path: str) -> str:
     return "\r\n" if first and first[0][0].endswith("\r") else "\n"
 
 
+def write_table(df: DataFrame, root: str, name: str) -> str:
+    """Write Snappy Parquet to ``<root>/tables/<name>``, replacing an earlier run."""
+    out = f"{root.rstrip('/')}/tables/{name}"
+    df.write.mode("overwrite").option("compression", "snappy").parquet(out)
+    return out
+
+
 def convert_table(
     spark: SparkSession,
     source: str,
@@ -101,14 +108,13 @@ def convert_table(
         if multi_line and line_sep is None:
             line_sep = sniff_line_separator(spark, source)
         df = read_csv(spark, source, schema, multi_line=multi_line, line_sep=line_sep)
-        out = f"{out_root.rstrip('/')}/tables/{table}"
         obs = Observation(f"convert_{table}")
         measured = df.observe(
             obs,
             F.count(F.lit(1)).alias("__rows"),
             *[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns],
         )
-        measured.write.mode("overwrite").option("compression", "snappy").parquet(out)
+        out = write_table(measured, out_root, table)
         metrics = obs.get
         rows = int(metrics.pop("__rows"))
         written = total_bytes(spark, out, "*.parquet")

@@ -26,13 +26,26 @@ def create_staging_table(spark: SparkSession, path: str, schema: StructType = ST
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def has_rows(df: DataFrame) -> bool:
+    """The table is not empty (stops at the first row found)."""
+    return not df.isEmpty()
+
+
 def read_staging(spark: SparkSession, path: str, schema: StructType = STAGING_SCHEMA) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows as they are: no deduplication and no key check."""
-    df.write.mode("append").parquet(path)
+def append_table(df: DataFrame, target: str) -> None:
+    """Append rows as they are: no deduplication and no key check.
+
+    ``target`` is a folder, or the name of a catalog table (columns bind by
+    position, as an INSERT does, and the table's cached listing is refreshed).
+    """
+    spark = df.sparkSession
+    if "/" not in target and spark.catalog.tableExists(target):
+        df.write.insertInto(target)
+    else:
+        df.write.mode("append").parquet(target)
 
 
 def staging_rows(spark: SparkSession, path: str) -> int | None:
