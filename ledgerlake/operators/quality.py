@@ -126,6 +126,24 @@ def key_violations(table: str, df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def assert_gapless(df: DataFrame, column: str, start: int | None = None) -> None:
+    """Fail unless ``column`` holds ids forming one run without gaps (from ``start``).
+
+    One aggregate, so no rows are shuffled: the count of non-NULL ids must equal
+    ``max - min + 1``, which fails on any gap and on a repeat without a
+    matching gap elsewhere; the numbering that produces the ids rules out
+    the rest.
+    """
+    row = df.agg(
+        F.count(column).alias("n"), F.count(F.lit(1)).alias("rows"),
+        F.min(column).alias("lo"), F.max(column).alias("hi"),
+    ).first()
+    if row.rows == 0:
+        return
+    if row.n != row.rows or row.hi - row.lo + 1 != row.n or (start is not None and row.lo != start):
+        raise ValueError(f"{column} is not a gapless run: {row.asDict()}")
+
+
 def foreign_key_violations(
     child_table: str, child: DataFrame, child_column: str,
     parent_table: str, parent: DataFrame, parent_column: str,

@@ -254,8 +254,8 @@ def customer_segmentation(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
         _orders("frequency"),
         F.coalesce(F.sum(line_amount()), F.lit(0)).alias("monetary"),
     )
-    last_sale = sales.agg(F.max("invoice_date").alias("d")).first()["d"]
-    recency = F.datediff(F.lit(last_sale).cast("date"), F.to_date("last_purchase"))
+    last_sale = sales.agg(F.max(F.to_date("invoice_date")).alias("d")).first()["d"]
+    recency = F.datediff(F.lit(last_sale), F.to_date("last_purchase"))
     scored = per_customer.withColumn("recency_days", recency.cast("int"))
     probs = [1 / 3, 2 / 3]
     cuts = scored.agg(

@@ -194,9 +194,11 @@ def load_fact(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
     spark, path = wh.spark, wh.path("analytics", "fact_sales")
     if not exists(spark, path):
         return wh.save("analytics", "fact_sales", dims.fact_sales(batch_clean),
-                       check=lambda written: no_key_violations({"fact_sales": written}))
+                       check=lambda written: quality.assert_gapless(written, "sales_id", 1))
     top = spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
-    return wh.append("analytics", "fact_sales", dims.fact_sales(batch_clean, start=top + 1))
+    appended = wh.append("analytics", "fact_sales", dims.fact_sales(batch_clean, start=top + 1))
+    quality.assert_gapless(appended, "sales_id", 1)
+    return appended
 
 
 def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
@@ -276,7 +278,7 @@ def build_warehouse(
     def fact() -> int:
         built = dims.fact_sales(spark.table("staging.sales_clean"))
         saved = wh.save("analytics", "fact_sales", built,
-                        check=lambda written: no_key_violations({"fact_sales": written}))
+                        check=lambda written: quality.assert_gapless(written, "sales_id", 1))
         return saved.count()
 
     statuses, failed = [], False
@@ -343,7 +345,7 @@ def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     fact = dims.fact_sales(clean_sales(read_sales(spark, root)))
     return _warehouse(spark).save(
         "analytics", "fact_sales", fact,
-        check=lambda written: no_key_violations({"fact_sales": written}),
+        check=lambda written: quality.assert_gapless(written, "sales_id", 1),
     )
 
 

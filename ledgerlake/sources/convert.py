@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -141,7 +142,14 @@ def conversion_report(spark: SparkSession, results: list[Conversion]) -> DataFra
 
 
 def convert_all(
-    spark: SparkSession, sources: list[str], out_root: str, **options
+    spark: SparkSession, sources: list[str], out_root: str, concurrency: int = 4, **options
 ) -> DataFrame:
-    """Convert every listed file, continuing past failures; one status row per file."""
-    return conversion_report(spark, [convert_table(spark, s, out_root, **options) for s in sources])
+    """Convert every listed file, continuing past failures; one status row per file.
+
+    Files are independent, so up to ``concurrency`` conversions are submitted
+    at once from driver threads; small files then share the cluster instead
+    of queueing behind each other. Status rows keep the listed order.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        results = list(pool.map(lambda s: convert_table(spark, s, out_root, **options), sources))
+    return conversion_report(spark, results)
