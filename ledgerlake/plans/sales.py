@@ -27,6 +27,7 @@ from ledgerlake.functions.calendar import month_start, sale_date
 from ledgerlake.functions.numeric import line_amount, percent_of
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.tables import read_sales
+from ledgerlake.workspace import checkpoint_root
 
 
 def _revenue(alias: str):
@@ -256,7 +257,10 @@ def customer_segmentation(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
     last_sale = sales.agg(F.max(F.to_date("invoice_date")).alias("d")).first()["d"]
     recency = F.datediff(F.lit(last_sale), F.to_date("last_purchase"))
-    scored = per_customer.withColumn("recency_days", recency.cast("int"))
+    # The per-customer table feeds two actions (cut points, then scores);
+    # checkpointing it keeps the lines from being aggregated twice.
+    checkpoint_root(sales.sparkSession)
+    scored = per_customer.withColumn("recency_days", recency.cast("int")).checkpoint(eager=True)
     probs = [1 / 3, 2 / 3]
     cuts = scored.agg(
         F.percentile_approx("recency_days", probs, accuracy).alias("r"),

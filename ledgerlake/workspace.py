@@ -7,7 +7,6 @@ local session without one gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,7 +37,3 @@ def local_path(path: str) -> str:
     """A file: URI as a plain local path (other schemes are returned unchanged)."""
     return path[len("file:"):] if path.startswith("file:") else path
 
-
-def join(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *parts]) if "://" in base or base.startswith("file:") \
-        else os.path.join(base, *parts)
