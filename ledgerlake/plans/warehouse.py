@@ -9,6 +9,7 @@ every layer in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -268,12 +269,14 @@ def build_warehouse(
             "dim_date": dims.dim_date(cleaned), "dim_product": dims.dim_product(cleaned),
             "dim_customer": dims.dim_customer(cleaned), "dim_invoice": dims.dim_invoice(cleaned),
         }
-        total = 0
-        for name, df in built.items():
-            saved = wh.save("analytics", name, df,
-                            check=lambda written, n=name: no_key_violations({n: written}))
-            total += saved.count()
-        return total
+
+        def load(name: str) -> int:
+            return wh.save("analytics", name, built[name],
+                           check=lambda written: no_key_violations({name: written})).count()
+
+        # The four dimensions are independent jobs; submit them together.
+        with ThreadPoolExecutor(max_workers=len(built)) as pool:
+            return sum(pool.map(load, built))
 
     def fact() -> int:
         built = dims.fact_sales(spark.table("staging.sales_clean"))
