@@ -85,3 +85,41 @@ def test_build_warehouse_stops_at_first_failure(spark):
     steps = build_warehouse(spark, os.path.join(root, "absent.csv"), f"{root}/wh").collect()
     assert [(s.status, s.records) for s in steps] == [
         ("failed", None), ("skipped", None), ("skipped", None), ("skipped", None)]
+
+
+def _clean_line(inv, day, cust, country, qty=1, price="1.00"):
+    return (inv, "X1", "mug", qty, dt.datetime(2024, 1, day, 9) if day else None, Decimal(price),
+            Decimal(cust) if cust else None, country)
+
+
+def test_fact_append_continues_ids_without_rewriting(spark):
+    from ledgerlake.plans.warehouse import Warehouse, load_fact
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerlake-fact-"))
+    first = spark.createDataFrame([_clean_line("A2", 2, "1.0", "N"), _clean_line("A1", 1, "2.0", "N"),
+                                   _clean_line("A0", None, "2.0", "N")], STAGING_SCHEMA)
+    second = spark.createDataFrame([_clean_line("B1", 9, "1.0", "N"), _clean_line("B0", 9, "1.0", "N")],
+                                   STAGING_SCHEMA)
+    loaded = load_fact(wh, first)
+    before = {r.sales_id: r.invoice_number for r in loaded.collect()}
+    assert before == {1: "A1", 2: "A2"}
+    after = {r.sales_id: r.invoice_number for r in load_fact(wh, second).collect()}
+    assert after == {1: "A1", 2: "A2", 3: "B0", 4: "B1"}
+
+
+def test_customer_upsert_equals_resolving_everything(spark):
+    from ledgerlake.operators.dimensions import dim_customer
+    from ledgerlake.plans.warehouse import Warehouse, upsert_customers
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerlake-cust-"))
+    first = [_clean_line("A1", 1, "1.0", "North"), _clean_line("A2", None, "2.0", "West"),
+             _clean_line("A3", 3, "3.0", None)]
+    second = [_clean_line("B1", 5, "1.0", "South"), _clean_line("B2", 5, "1.0", "East"),
+              _clean_line("B3", 6, "4.0", "North"), _clean_line("B4", 7, "3.0", None)]
+    upsert_customers(wh, spark.createDataFrame(first, STAGING_SCHEMA))
+    merged = upsert_customers(wh, spark.createDataFrame(second, STAGING_SCHEMA))
+    everything = dim_customer(spark.createDataFrame(first + second, STAGING_SCHEMA))
+    _same(merged, everything)
+    got = {r.customer_id: r.country for r in merged.collect()}
+    assert got == {Decimal("1.0"): "South", Decimal("2.0"): "West", Decimal("3.0"): None,
+                   Decimal("4.0"): "North"}
