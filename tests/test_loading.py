@@ -123,3 +123,15 @@ def test_customer_upsert_equals_resolving_everything(spark):
     got = {r.customer_id: r.country for r in merged.collect()}
     assert got == {Decimal("1.0"): "South", Decimal("2.0"): "West", Decimal("3.0"): None,
                    Decimal("4.0"): "North"}
+
+
+def test_build_rerun_replaces_every_layer(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-build-")
+    source = os.path.join(root, "sales.csv")
+    with open(source, "w") as fh:
+        fh.write(RAW_CSV)
+    first = [tuple(r) for r in build_warehouse(spark, source, f"{root}/wh").collect()]
+    second = [tuple(r) for r in build_warehouse(spark, source, f"{root}/wh").collect()]
+    assert first == second
+    assert spark.table("staging.sales_lines").count() == 3
+    assert spark.table("analytics.fact_sales").count() == 2
