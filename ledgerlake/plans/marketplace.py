@@ -578,7 +578,7 @@ def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Expected results stated as SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
 def _cents(expr: str) -> str:

@@ -403,7 +403,7 @@ def monthly_customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the exact queries return
+# Expected results stated as SQL (DuckDB dialect), for the exact queries
 # --------------------------------------------------------------------------
 
 _AMOUNT_SQL = "quantity * price"

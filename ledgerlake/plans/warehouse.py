@@ -401,7 +401,7 @@ def table_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Expected results stated as SQL (DuckDB dialect)
 # --------------------------------------------------------------------------
 
 _CLEAN_SQL = """(SELECT invoice, stock_code, description, ABS(quantity) AS quantity, invoice_date,

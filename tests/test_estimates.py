@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL: error bounds, brute force and subsets."""
+"""Queries without an exact SQL statement of their result: error bounds, brute force and subsets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Column expressions: integer rounding and calendar parts against Python references."""
+"""Column expressions: integer rounding and calendar parts against Python's decimal arithmetic."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import calendar, numeric
 
 
-def _reference(numer: int, denom: int, digits: int) -> float:
+def _python_rounding(numer: int, denom: int, digits: int) -> float:
     exact = Decimal(numer) / Decimal(denom)
     return float(exact.quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
 
@@ -25,7 +25,7 @@ def test_ratio_rounded_is_half_away_from_zero(spark, cases):
     exprs = [numeric.ratio_rounded(F.col("n"), F.col("d"), k).alias(f"r{k}") for k in (0, 1, 2)]
     got = df.select("n", "d", "k", *exprs).collect()
     for row in got:
-        assert row[f"r{row.k}"] == _reference(row.n, row.d, row.k)
+        assert row[f"r{row.k}"] == _python_rounding(row.n, row.d, row.k)
 
 
 def test_ties_and_zero_denominator(spark):

@@ -1,4 +1,4 @@
-"""Marketplace queries against their reference SQL, on generated tables and odd rows."""
+"""Marketplace queries against SQL stating their results, on generated tables and odd rows."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_matches_expected_sql(spark, request, folder, job, sql, ordered):
     root = request.getfixturevalue(folder)
     compare(job(spark, root), sql, root, ordered=ordered)
 
@@ -51,7 +51,7 @@ DASHBOARDS = [
 
 @pytest.mark.parametrize("job,sql,n", DASHBOARDS, ids=[d[0].__name__ for d in DASHBOARDS])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_dashboard_values_parse_to_reference(spark, request, folder, job, sql, n):
+def test_dashboard_values_parse_to_expected(spark, request, folder, job, sql, n):
     root = request.getfixturevalue(folder)
     df = job(spark, root)
     assert df.schema.simpleString() == "struct<metric:string,value:string>"

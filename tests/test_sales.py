@@ -1,4 +1,4 @@
-"""Sales-line queries against their reference SQL, on generated tables and odd rows."""
+"""Sales-line queries against SQL stating their results, on generated tables and odd rows."""
 
 from __future__ import annotations
 
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_matches_expected_sql(spark, request, folder, job, sql, ordered):
     root = request.getfixturevalue(folder)
     compare(job(spark, root), sql, root, ordered=ordered)

@@ -1,4 +1,4 @@
-"""Cleaning, star schema and quality checks: reference SQL and hand-sized lines."""
+"""Cleaning, star schema and quality checks: expected-result SQL and hand-sized lines."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
+def test_matches_expected_sql(spark, request, folder, job, sql, ordered):
     root = request.getfixturevalue(folder)
     compare(job(spark, root), sql, root, ordered=ordered)
 
