@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.sources.csv import TIMESTAMP_FORMAT
@@ -41,19 +42,24 @@ def convert_landing(
     out_root: str,
     checkpoints: str,
     tables: dict[str, StructType] = MARKETPLACE_SCHEMAS,
-) -> None:
-    """Process every file that has arrived, then stop; rerun later to pick up new ones."""
+    every: str | None = None,
+) -> list[StreamingQuery]:
+    """Convert arriving files per table. Without ``every`` each stream processes
+    what has arrived and stops (rerun later to pick up new files); with it
+    (such as "5 minutes") the streams keep running and are returned."""
     queries = []
     for table, schema in tables.items():
-        queries.append(
+        writer = (
             landing_stream(spark, landing, table, schema)
             .writeStream.format("parquet")
             .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{table}")
-            .trigger(availableNow=True)
-            .start(f"{out_root.rstrip('/')}/tables/{table}")
         )
-    for q in queries:
-        q.awaitTermination()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries.append(writer.trigger(**trigger).start(f"{out_root.rstrip('/')}/tables/{table}"))
+    if not every:
+        for q in queries:
+            q.awaitTermination()
+    return queries
 
 
 COUNTS_SCHEMA = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])

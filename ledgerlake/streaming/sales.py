@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlake.functions.calendar import sale_date
 from ledgerlake.functions.numeric import line_amount
@@ -18,6 +19,16 @@ from ledgerlake.streaming.changelog import changelog_writer, current_rows
 from ledgerlake.tables import MARKETPLACE_SCHEMAS, STAGING_SCHEMA
 
 
+def start(writer: DataStreamWriter, every: str | None, path: str | None = None):
+    """Start a stream: with ``every`` (such as "1 minute") it keeps running and the
+    query is returned; without, it processes what has arrived and stops."""
+    if every:
+        return writer.trigger(processingTime=every).start(path)
+    query = writer.trigger(availableNow=True).start(path)
+    query.awaitTermination()
+    return query
+
+
 def sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Sales lines from Parquet files arriving in ``landing``, oldest file first."""
     return (
@@ -27,20 +38,20 @@ def sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
     )
 
 
-def append_to_staging(spark: SparkSession, landing: str, staging_path: str, checkpoint: str) -> None:
-    """Append the lines of every arrived file to the staging folder, then stop.
+def append_to_staging(
+    spark: SparkSession, landing: str, staging_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the lines of arriving files to the staging folder.
 
     The Parquet sink's commit log and the checkpoint make a later run (a
     restart) continue with the files that arrived since, each applied once.
     """
-    query = (
+    writer = (
         sales_stream(spark, landing)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(staging_path)
     )
-    query.awaitTermination()
+    return start(writer, every, staging_path)
 
 
 def daily_revenue_updates(lines: DataFrame) -> DataFrame:
@@ -65,20 +76,22 @@ def daily_distinct_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_revenue(spark: SparkSession, landing: str, out: str) -> None:
+def run_daily_revenue(
+    spark: SparkSession, landing: str, out: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Maintain the two changelogs (revenue; distinct keys) from arriving lines."""
     lines = sales_stream(spark, landing)
     root = out.rstrip("/")
+    queries = []
     for name, updates in (("revenue", daily_revenue_updates(lines)),
                           ("distinct", daily_distinct_updates(lines))):
-        query = (
+        writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{root}/_checkpoints/{name}")
             .foreachBatch(changelog_writer(f"{root}/{name}"))
-            .trigger(availableNow=True)
-            .start()
         )
-        query.awaitTermination()
+        queries.append(start(writer, every))
+    return queries
 
 
 def daily_revenue_result(spark: SparkSession, out: str) -> DataFrame:
@@ -111,20 +124,20 @@ def orders_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -
     )
 
 
-def run_daily_orders(spark: SparkSession, landing: str, out: str) -> None:
+def run_daily_orders(
+    spark: SparkSession, landing: str, out: str, every: str | None = None
+) -> StreamingQuery:
     """Maintain running order counts per (purchase date, status) from arriving orders."""
     counts = orders_stream(spark, landing).groupBy(
         F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_status"
     ).agg(F.count(F.lit(1)).alias("orders"))
     root = out.rstrip("/")
-    query = (
+    writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/orders")
         .foreachBatch(changelog_writer(f"{root}/orders"))
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    return start(writer, every)
 
 
 def daily_orders_result(spark: SparkSession, out: str) -> DataFrame:

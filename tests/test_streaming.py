@@ -97,3 +97,18 @@ def test_landing_conversion_applies_each_file_once(spark):
     assert counts == {"mk_category_translation": 3}
     landed = spark.read.parquet(f"{lake}/tables/mk_category_translation")
     assert landed.where(F.col("product_category_name") == "casa").count() == 2
+
+
+def test_running_stream_picks_up_new_files(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    landing, target, cp = f"{root}/landing", f"{root}/staging", f"{root}/cp"
+    _deliver(spark, landing, "d1", FIRST)
+    query = streams.append_to_staging(spark, f"{landing}/*", target, cp, every="1 second")
+    try:
+        query.processAllAvailable()
+        _deliver(spark, landing, "d2", SECOND)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _same(spark.read.schema(STAGING_SCHEMA).parquet(target),
+          spark.createDataFrame(FIRST + SECOND, STAGING_SCHEMA))
