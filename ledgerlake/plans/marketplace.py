@@ -31,6 +31,7 @@ from ledgerlake.functions.numeric import (
     ratio_rounded,
     round_money,
 )
+from ledgerlake.functions.calendar import month_start
 from ledgerlake.operators.ranking import share_of_total, top_k
 from ledgerlake.tables import Marketplace
 
@@ -484,6 +485,26 @@ def review_response_times(t: Marketplace) -> DataFrame:
     ).orderBy(F.desc_nulls_last("review_score"))
 
 
+def monthly_marketplace_kpis(t: Marketplace) -> DataFrame:
+    """Per purchase month: orders, delivered orders, orders with a payment and paid value.
+
+    Payments are first reduced to one exact sum per order, then joined to the
+    orders (each order once); ``paid_value`` is rounded half away from zero to
+    2 decimals. Orders without a purchase time form the NULL month.
+    """
+    paid = t.order_payments.groupBy("order_id").agg(F.sum(money("payment_value")).alias("_paid"))
+    orders = t.orders.select(
+        "order_id", "order_status", month_start("order_purchase_timestamp").alias("purchase_month")
+    )
+    per_month = orders.join(paid, "order_id", "left").groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
+        F.count("_paid").alias("paying_orders"),
+        round_money(F.sum("_paid")).alias("paid_value"),
+    )
+    return per_month.orderBy(F.asc_nulls_last("purchase_month"))
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -566,6 +587,7 @@ quick_stats_job = _job(quick_stats)
 executive_dashboard_full_job = _job(executive_dashboard_full)
 seller_delivery_performance_job = _job(seller_delivery_performance)
 review_response_times_job = _job(review_response_times)
+monthly_marketplace_kpis_job = _job(monthly_marketplace_kpis)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -857,3 +879,16 @@ SELECT review_score, n AS answered_reviews,
        {_signed_ratio_sql('m', '3600', 2)} AS max_hours_to_answer
 FROM g ORDER BY review_score DESC NULLS LAST
 """
+
+MONTHLY_MARKETPLACE_KPIS_SQL = """
+WITH paid AS (
+  SELECT order_id, SUM(CAST(payment_value AS DECIMAL(18,2))) AS p
+  FROM mk_order_payments GROUP BY order_id)
+SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS purchase_month,
+       COUNT(*) AS orders,
+       COUNT(*) FILTER (WHERE o.order_status = 'delivered') AS delivered_orders,
+       COUNT(paid.p) AS paying_orders,
+       CAST(ROUND(SUM(paid.p), 2) AS DOUBLE) AS paid_value
+FROM mk_orders o LEFT JOIN paid ON o.order_id = paid.order_id
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -32,6 +32,7 @@ CASES = [
     (mk.customer_retention_by_person_job, mk.CUSTOMER_RETENTION_BY_PERSON_SQL, True),
     (mk.seller_delivery_performance_job, mk.SELLER_DELIVERY_PERFORMANCE_SQL, True),
     (mk.review_response_times_job, mk.REVIEW_RESPONSE_TIMES_SQL, True),
+    (mk.monthly_marketplace_kpis_job, mk.MONTHLY_MARKETPLACE_KPIS_SQL, True),
 ]
 
 
