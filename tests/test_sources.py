@@ -224,3 +224,33 @@ def test_preview_returns_at_most_n_rows(spark, n):
 
 def test_declared_marketplace_schemas_cover_nine_tables():
     assert len(MARKETPLACE_SCHEMAS) == 9
+
+
+# Made-up customer rows: a leading-zero postcode, mixed quoting and an exact duplicate.
+CUSTOMERS_CSV = (
+    "customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n"
+    'c1,u1,01310,"são paulo",SP\n'
+    "c2,u2,14409,franca,SP\n"
+    "c2,u2,14409,franca,SP\n"
+    '"c3","u3","08775","mogi das cruzes","SP"\n'
+).encode("utf-8")
+
+
+def test_convert_keeps_leading_zeros_quotes_and_duplicates(spark):
+    root = scratch()
+    source = write_bytes(os.path.join(root, "mk_customers.csv"), CUSTOMERS_CSV)
+    result = convert_table(spark, source, os.path.join(root, "out"))
+    assert result.error is None and result.rows_processed == 4
+    rows = sorted(map(tuple, spark.read.parquet(result.output_path).collect()))
+    assert rows == [("c1", "u1", "01310", "são paulo", "SP"), ("c2", "u2", "14409", "franca", "SP"),
+                    ("c2", "u2", "14409", "franca", "SP"),
+                    ("c3", "u3", "08775", "mogi das cruzes", "SP")]
+
+
+def test_convert_twice_replaces_the_first_run(spark):
+    root = scratch()
+    source = write_bytes(os.path.join(root, "mk_customers.csv"), CUSTOMERS_CSV)
+    out = os.path.join(root, "out")
+    convert_table(spark, source, out)
+    again = convert_table(spark, source, out)
+    assert spark.read.parquet(again.output_path).count() == 4
