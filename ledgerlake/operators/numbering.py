@@ -43,7 +43,9 @@ def number_rows(
     sizes = dict(
         ranged.groupBy(F.spark_partition_id().alias("p")).count().select("p", "count").collect()
     )
-    width = ranged.rdd.getNumPartitions()
+    # One count per partition holding rows (at most the partition count, a
+    # setting, not the data size); empty partitions in between count 0.
+    width = max(sizes) + 1 if sizes else 0
     counts = [sizes.get(p, 0) for p in range(width)]
     offsets = [0, *accumulate(counts)][:width]
     partition = F.spark_partition_id()
