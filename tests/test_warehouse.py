@@ -152,3 +152,9 @@ def test_line_total_overflow_fails_the_build(spark):
     assert quality.type_violations(big).where("violation = 'overflow'").first().violating_rows == 1
     with pytest.raises(Exception):
         dims.fact_lines(clean_sales(big)).collect()
+
+
+def test_number_rows_on_empty_input(spark):
+    empty = spark.createDataFrame([], "k int")
+    out = number_rows(empty, ["k"], "rid")
+    assert out.count() == 0 and dict(out.dtypes)["rid"] == "bigint"
