@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.numeric import (
@@ -505,6 +505,41 @@ def monthly_marketplace_kpis(t: Marketplace) -> DataFrame:
     return per_month.orderBy(F.asc_nulls_last("purchase_month"))
 
 
+# --------------------------------------------------------------------------
+# Geolocation
+# --------------------------------------------------------------------------
+
+def geolocation_zip_centroids(t: Marketplace, accuracy: int = 10000) -> DataFrame:
+    """One point per zip prefix, for joining customers and sellers to a place.
+
+    Exact copies of a sample count once. ``latitude`` and ``longitude`` are
+    medians of the prefix's distinct points, so the few points far outside
+    the country do not drag the centre; they are approximate percentiles
+    (bounded memory per prefix, exact up to ``accuracy`` distinct points).
+    ``state`` is the state most samples name, ties to the smaller code;
+    ``samples`` counts rows and ``distinct_points`` distinct coordinates.
+    """
+    geo = t.geolocation
+    prefix = "geolocation_zip_code_prefix"
+    points = geo.select(prefix, "geolocation_lat", "geolocation_lng").distinct()
+    centres = points.groupBy(prefix).agg(
+        F.count(F.lit(1)).alias("distinct_points"),
+        F.percentile_approx("geolocation_lat", 0.5, accuracy).alias("latitude"),
+        F.percentile_approx("geolocation_lng", 0.5, accuracy).alias("longitude"),
+    )
+    per_state = geo.groupBy(prefix, "geolocation_state").agg(F.count(F.lit(1)).alias("n"))
+    best = F.row_number().over(
+        Window.partitionBy(prefix).orderBy(F.desc("n"), F.asc_nulls_last("geolocation_state")))
+    states = per_state.withColumn("_r", best).where(F.col("_r") == 1).select(
+        prefix, F.col("geolocation_state").alias("state"))
+    samples = per_state.groupBy(prefix).agg(F.sum("n").alias("samples"))
+    return (
+        samples.join(states, prefix).join(centres, prefix)
+        .select(F.col(prefix).alias("zip_prefix"), "state", "samples", "distinct_points",
+                "latitude", "longitude")
+    )
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -588,6 +623,7 @@ executive_dashboard_full_job = _job(executive_dashboard_full)
 seller_delivery_performance_job = _job(seller_delivery_performance)
 review_response_times_job = _job(review_response_times)
 monthly_marketplace_kpis_job = _job(monthly_marketplace_kpis)
+geolocation_zip_centroids_job = _job(geolocation_zip_centroids)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -95,3 +95,27 @@ def test_preview_rows_come_from_the_table(spark, odd):
     shown = loading.preview_table_job(spark, odd, n=25)
     assert shown.count() == 25
     assert shown.exceptAll(read_sales(spark, odd)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_zip_centroids_against_exact_medians(spark, request, folder):
+    from ledgerlake.plans import marketplace as mk
+
+    root = request.getfixturevalue(folder)
+    got = {r.zip_prefix: r for r in mk.geolocation_zip_centroids_job(spark, root).collect()}
+    exact = duck(root).execute("""
+        WITH p AS (SELECT DISTINCT geolocation_zip_code_prefix AS z, geolocation_lat AS lat,
+                          geolocation_lng AS lng FROM mk_geolocation),
+             s AS (SELECT geolocation_zip_code_prefix AS z, geolocation_state AS st, COUNT(*) AS n
+                   FROM mk_geolocation GROUP BY 1, 2)
+        SELECT z, (SELECT SUM(n) FROM s WHERE s.z = c.z) AS samples,
+               (SELECT st FROM s WHERE s.z = c.z ORDER BY n DESC, st LIMIT 1) AS state,
+               COUNT(*) AS pts, list(lat ORDER BY lat) AS lats, list(lng ORDER BY lng) AS lngs
+        FROM p c GROUP BY z""").fetchall()
+    assert set(got) == {e[0] for e in exact}
+    for z, samples, state, pts, lats, lngs in exact:
+        r = got[z]
+        assert (r.samples, r.state, r.distinct_points) == (samples, state, pts)
+        # Fewer distinct points than the accuracy: the estimate is a middle element.
+        middle = {(pts - 1) // 2, pts // 2}
+        assert r.latitude in {lats[i] for i in middle} and r.longitude in {lngs[i] for i in middle}
