@@ -87,3 +87,32 @@ def test_wide_lines_keep_unmatched_items(spark):
     items = _frame(spark, "mk_order_items", [("o1", 1, "p?", "s?", _ts(2024, 1, 1), 1.0, 0.0)])
     wide = mk.order_lines_wide(Marketplace.from_frames(spark, order_items=items)).collect()
     assert len(wide) == 1 and wide[0].category == "Unknown" and wide[0].order_status is None
+
+
+def test_late_delivery_counts_an_order_once_per_selling_state(spark):
+    orders = _frame(spark, "mk_orders", [
+        ("o1", "c1", "delivered", _ts(2024, 1, 1), None, None, _ts(2024, 1, 12, 12), _ts(2024, 1, 10)),
+        ("o2", "c2", "delivered", _ts(2024, 1, 1), None, None, _ts(2024, 1, 9), _ts(2024, 1, 10)),
+        ("o3", "c3", "shipped", _ts(2024, 1, 1), None, None, None, _ts(2024, 1, 10)),
+    ])
+    items = _frame(spark, "mk_order_items", [
+        ("o1", 1, "p", "s1", _ts(2024, 1, 1), 1.0, 0.0), ("o1", 2, "p", "s1", _ts(2024, 1, 1), 1.0, 0.0),
+        ("o1", 3, "p", "s2", _ts(2024, 1, 1), 1.0, 0.0), ("o2", 1, "p", "s1", _ts(2024, 1, 1), 1.0, 0.0),
+        ("o3", 1, "p", "s2", _ts(2024, 1, 1), 1.0, 0.0),
+    ])
+    sellers = _frame(spark, "mk_sellers", [("s1", "01000", "a", "SP"), ("s2", "20000", "b", "RJ")])
+    t = Marketplace.from_frames(spark, orders=orders, order_items=items, sellers=sellers)
+    got = {r.seller_state: tuple(r)[1:] for r in mk.seller_delivery_performance(t).collect()}
+    assert got == {"SP": (2, 1, 50.0, 2.5), "RJ": (1, 1, 100.0, 2.5)}
+
+
+def test_review_response_times_round_away_from_zero(spark):
+    reviews = _frame(spark, "mk_order_reviews", [
+        ("r1", "o1", 5, None, None, _ts(2024, 1, 1), _ts(2024, 1, 1, 1, 0, 18)),   # 1.005 h
+        ("r2", "o2", 5, None, None, _ts(2024, 1, 1), _ts(2024, 1, 1, 3)),
+        ("r3", "o3", 1, None, None, _ts(2024, 1, 2), _ts(2024, 1, 1, 23, 59, 42)),  # -0.005 h
+        ("r4", "o4", 1, None, None, _ts(2024, 1, 2), None),
+    ])
+    t = Marketplace.from_frames(spark, order_reviews=reviews)
+    got = [tuple(r) for r in mk.review_response_times(t).collect()]
+    assert got == [(5, 2, 2.0, 3.0), (1, 1, -0.01, -0.01)]
