@@ -94,8 +94,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table from a folder of tables."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one raw table from a folder of tables.
+
+    Known tables are read with their declared schema: the types the queries
+    rely on are fixed, and no file footer is consulted to plan the read.
+    """
+    reader = spark.read
+    if name in ALL_SCHEMAS:
+        reader = reader.schema(ALL_SCHEMAS[name])
+    return reader.parquet(table_path(root, name))
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame:
