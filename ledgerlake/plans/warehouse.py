@@ -1,14 +1,16 @@
 """The retail warehouse: staging lines -> cleaned layer -> star schema, with checks.
 
 Layers are immutable: cleaning writes a new table and the raw staging table
-is never changed. Each layer is written as Parquet under the warehouse root,
-checked, and only then registered in the catalog as ``<namespace>.<table>``
-(namespaces ``staging`` and ``analytics``). Re-running a build overwrites
-every layer in place.
+is never changed. Each layer is written as a new Parquet version under the
+warehouse root, checked, and only then registered in the catalog as
+``<namespace>.<table>`` (namespaces ``staging`` and ``analytics``).
+Re-running a build registers a new version of every layer.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -38,8 +40,7 @@ from ledgerlake.tables import (
     read_sales,
     read_table,
 )
-from ledgerlake.sources.files import exists
-from ledgerlake.workspace import checkpoint_root, fresh_dir
+from ledgerlake.workspace import fresh_dir
 
 NAMESPACES = ("staging", "analytics", "utils")
 
@@ -70,34 +71,58 @@ STAR_SCHEMAS = {
 }
 
 
+def _plain(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 class Warehouse:
-    """A warehouse root: one Parquet folder per table, registered in the catalog."""
+    """A warehouse root: versioned Parquet folders per table, registered in the catalog.
+
+    Every save writes a new version folder ``<root>/<namespace>/<table>/v...``,
+    checks what was written, and only then points the catalog table at it:
+    readers see the previous version until the new one has passed its check,
+    and a rerun registers newer versions. Earlier versions stay on storage
+    for their owner to expire.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def path(self, namespace: str, table: str) -> str:
-        return f"{self.root}/{namespace}/{table}"
+    def new_version(self, namespace: str, table: str) -> str:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        return f"{self.root}/{namespace}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def location(self, namespace: str, table: str) -> str | None:
+        """Folder of the registered version of ``namespace.table`` if it lies under this root."""
+        name = f"{namespace}.{table}"
+        if not self.spark.catalog.tableExists(name):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
+            F.col("col_name") == "Location").collect()
+        where = rows[0]["data_type"] if rows else None
+        if where and _plain(where).startswith(_plain(self.root) + "/"):
+            return where
+        return None
 
     def create_namespaces(self) -> None:
         for ns in NAMESPACES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}'")
 
-    def register(self, namespace: str, table: str) -> DataFrame:
-        """Point ``namespace.table`` at its folder, replacing an earlier definition."""
+    def register(self, namespace: str, table: str, path: str) -> DataFrame:
+        """Point ``namespace.table`` at ``path``, replacing an earlier definition."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=self.path(namespace, table), source="parquet")
+        self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
 
     def save(self, namespace: str, table: str, df: DataFrame, check=None) -> DataFrame:
-        """Write a layer, run ``check`` on what was written, then register it."""
-        df.write.mode("overwrite").parquet(self.path(namespace, table))
-        written = self.spark.read.parquet(self.path(namespace, table))
+        """Write a new version of a layer, run ``check`` on it, then register it."""
+        path = self.new_version(namespace, table)
+        df.write.mode("errorifexists").parquet(path)
         if check is not None:
-            check(written)
-        return self.register(namespace, table)
+            check(self.spark.read.parquet(path))
+        return self.register(namespace, table, path)
 
     def create(self) -> None:
         """The namespaces plus empty typed staging and star tables."""
@@ -107,8 +132,12 @@ class Warehouse:
             self.save("analytics", name, self.spark.createDataFrame([], schema))
 
     def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
-        df.write.mode("append").parquet(self.path(namespace, table))
-        return self.register(namespace, table)
+        """Append rows to the registered version (written as new files beside it)."""
+        path = self.location(namespace, table)
+        if path is None:
+            raise ValueError(f"{namespace}.{table} is not registered under {self.root}")
+        df.write.mode("append").parquet(path)
+        return self.register(namespace, table, path)
 
 
 @dataclass
@@ -192,8 +221,8 @@ def load_fact(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
     The first load writes the fact; later loads append, numbering the new
     rows from the existing maximum id + 1 without rewriting earlier rows.
     """
-    spark, path = wh.spark, wh.path("analytics", "fact_sales")
-    if not exists(spark, path):
+    spark, path = wh.spark, wh.location("analytics", "fact_sales")
+    if path is None:
         return wh.save("analytics", "fact_sales", dims.fact_sales(batch_clean),
                        check=lambda written: quality.assert_gapless(written, "sales_id", 1))
     top = spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
@@ -206,14 +235,12 @@ def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
     """Merge a batch into analytics.dim_customer: insert new customers, update changed countries.
 
     A companion table keeps when each country was last seen, so merging
-    batches equals resolving all their lines at once. The merged state is
-    checkpointed before it replaces the stored one, which it was read from.
+    batches equals resolving all their lines at once. The merged state is a
+    new version, read from the current one, so nothing is overwritten.
     """
-    spark, state_path = wh.spark, wh.path("analytics", "dim_customer_state")
-    checkpoint_root(spark)
-    if exists(spark, state_path):
-        merged = dims.merge_customer_state(spark.read.parquet(state_path), batch_clean)
-        state = merged.checkpoint(eager=True)
+    spark, state_path = wh.spark, wh.location("analytics", "dim_customer_state")
+    if state_path is not None:
+        state = dims.merge_customer_state(spark.read.parquet(state_path), batch_clean)
     else:
         state = dims.customer_country_state(batch_clean)
     wh.save("analytics", "dim_customer_state", state)
@@ -248,7 +275,8 @@ def build_warehouse(
 
     Returns one (step, status, records) row per step: 'success' with the
     rows written, 'failed', or 'skipped' after a failure. Every layer is
-    written, checked and then registered; a rerun replaces all layers.
+    written as a new version, checked and then registered; a rerun registers
+    new versions of all layers.
     ``clean=False`` keeps the raw signs: the cleaned layer is then a copy of
     staging without keyless lines, so returns stay negative in the fact.
     """

@@ -135,3 +135,20 @@ def test_build_rerun_replaces_every_layer(spark):
     assert first == second
     assert spark.table("staging.sales_lines").count() == 3
     assert spark.table("analytics.fact_sales").count() == 2
+
+
+def test_failed_check_keeps_the_previous_version_registered(spark):
+    from ledgerlake.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="ledgerlake-versions-"))
+    good = spark.createDataFrame([(1,), (2,)], "k int")
+    wh.save("analytics", "versioned_probe", good)
+
+    def reject(written):
+        raise ValueError("rejected")
+
+    with pytest.raises(ValueError):
+        wh.save("analytics", "versioned_probe", spark.createDataFrame([(9,)], "k int"), check=reject)
+    assert sorted(r.k for r in spark.table("analytics.versioned_probe").collect()) == [1, 2]
+    wh.save("analytics", "versioned_probe", spark.createDataFrame([(3,)], "k int"))
+    assert [r.k for r in spark.table("analytics.versioned_probe").collect()] == [3]
