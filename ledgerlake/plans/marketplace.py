@@ -540,6 +540,59 @@ def geolocation_zip_centroids(t: Marketplace, accuracy: int = 10000) -> DataFram
     )
 
 
+EARTH_RADIUS_KM = 6371.0  # mean Earth radius used for great-circle distances
+
+
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = p2 - p1, F.radians(lng2) - F.radians(lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def seller_state_delivery_distance(t: Marketplace) -> DataFrame:
+    """Per seller state: shipments, mean seller-to-customer distance and late share.
+
+    A shipment is a distinct (order, seller) pair of a delivered order with
+    both a delivery and an estimated date, whose seller and customer zip
+    prefixes both have a point in ``geolocation_zip_centroids``. The
+    distance is the great-circle distance between the two points, averaged
+    per state (km, 1 dp); ``late_percentage`` is late shipments x 100 /
+    shipments (2 dp). The centroid table has one row per zip prefix, so the
+    joins never multiply shipments.
+    """
+    delivered, estimate = "order_delivered_customer_date", "order_estimated_delivery_date"
+    points = geolocation_zip_centroids(t).select("zip_prefix", "latitude", "longitude")
+    seller_pt = points.select(F.col("zip_prefix").alias("seller_zip_code_prefix"),
+                              F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
+    customer_pt = points.select(F.col("zip_prefix").alias("customer_zip_code_prefix"),
+                                F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lng"))
+    orders = t.orders.where(
+        (F.col("order_status") == "delivered") & F.col(delivered).isNotNull()
+        & F.col(estimate).isNotNull()
+    ).select("order_id", "customer_id", (F.col(delivered) > F.col(estimate)).alias("late"))
+    shipments = (
+        t.order_items.select("order_id", "seller_id").distinct()
+        .join(t.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id")
+        .join(seller_pt, "seller_zip_code_prefix")
+        .join(orders, "order_id")
+        .join(t.customers.select("customer_id", "customer_zip_code_prefix"), "customer_id")
+        .join(customer_pt, "customer_zip_code_prefix")
+    )
+    distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    per_state = shipments.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg(distance).alias("_km"),
+        F.count_if(F.col("late")).alias("_late"),
+    )
+    return per_state.select(
+        "seller_state", "shipments",
+        F.round("_km", 1).alias("avg_distance_km"),
+        percent_of(F.col("_late"), F.col("shipments")).alias("late_percentage"),
+    ).orderBy(F.desc("avg_distance_km"), F.asc_nulls_first("seller_state"))
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -624,6 +677,7 @@ seller_delivery_performance_job = _job(seller_delivery_performance)
 review_response_times_job = _job(review_response_times)
 monthly_marketplace_kpis_job = _job(monthly_marketplace_kpis)
 geolocation_zip_centroids_job = _job(geolocation_zip_centroids)
+seller_state_delivery_distance_job = _job(seller_state_delivery_distance)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

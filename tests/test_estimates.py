@@ -119,3 +119,42 @@ def test_zip_centroids_against_exact_medians(spark, request, folder):
         # Fewer distinct points than the accuracy: the estimate is a middle element.
         middle = {(pts - 1) // 2, pts // 2}
         assert r.latitude in {lats[i] for i in middle} and r.longitude in {lngs[i] for i in middle}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_delivery_distance_against_brute_force(spark, request, folder):
+    import math
+
+    from ledgerlake.plans import marketplace as mk
+
+    root = request.getfixturevalue(folder)
+    points = {r.zip_prefix: (r.latitude, r.longitude)
+              for r in mk.geolocation_zip_centroids_job(spark, root).collect()}
+    pairs = duck(root).execute("""
+        SELECT DISTINCT i.order_id, i.seller_id, s.seller_state, s.seller_zip_code_prefix,
+               c.customer_zip_code_prefix,
+               o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+        FROM mk_order_items i JOIN mk_sellers s ON i.seller_id = s.seller_id
+        JOIN mk_orders o ON i.order_id = o.order_id
+        JOIN mk_customers c ON o.customer_id = c.customer_id
+        WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+          AND o.order_estimated_delivery_date IS NOT NULL""").fetchall()
+
+    def km(a, b):
+        (la1, lo1), (la2, lo2) = a, b
+        p1, p2 = math.radians(la1), math.radians(la2)
+        h = (math.sin((p2 - p1) / 2) ** 2
+             + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lo2 - lo1) / 2) ** 2)
+        return 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+
+    by_state: dict = {}
+    for _, _, state, szip, czip, late in pairs:
+        if szip in points and czip in points:
+            by_state.setdefault(state, []).append((km(points[szip], points[czip]), late))
+    got = {r.seller_state: r for r in mk.seller_state_delivery_distance_job(spark, root).collect()}
+    assert set(got) == set(by_state)
+    for state, rows in by_state.items():
+        r = got[state]
+        assert r.shipments == len(rows)
+        assert abs(r.avg_distance_km - sum(d for d, _ in rows) / len(rows)) <= 0.05 + 1e-9
+        assert abs(r.late_percentage - 100 * sum(1 for _, late in rows if late) / len(rows)) <= 0.005
