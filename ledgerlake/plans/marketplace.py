@@ -593,6 +593,64 @@ def seller_state_delivery_distance(t: Marketplace) -> DataFrame:
     ).orderBy(F.desc("avg_distance_km"), F.asc_nulls_first("seller_state"))
 
 
+# --------------------------------------------------------------------------
+# Baskets and freight
+# --------------------------------------------------------------------------
+
+def _as_cents(total: Column) -> Column:
+    """An exact two-decimal sum as integer cents."""
+    return (total * 100).cast("decimal(38,0)")
+
+
+def _per_order_items(t: Marketplace) -> DataFrame:
+    return t.order_items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("seller_id").alias("sellers"),
+        F.sum(money("price")).alias("price"),
+        F.sum(money("freight_value")).alias("freight"),
+    )
+
+
+def freight_share_by_customer_state(t: Marketplace) -> DataFrame:
+    """Per customer state, over items of delivered orders: item count, price and
+    freight totals (2 dp) and freight as a percentage of price plus freight (2 dp).
+
+    Items are reduced to one row per order before meeting orders and customers.
+    """
+    delivered = t.orders.where(F.col("order_status") == "delivered").select("order_id", "customer_id")
+    joined = (
+        _per_order_items(t).join(delivered, "order_id")
+        .join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    per_state = joined.groupBy("customer_state").agg(
+        F.sum("items").alias("items"), F.sum("price").alias("_price"), F.sum("freight").alias("_freight"),
+    )
+    return per_state.select(
+        "customer_state", "items",
+        round_money(F.col("_price")).alias("total_price"),
+        round_money(F.col("_freight")).alias("total_freight"),
+        ratio_rounded(_as_cents(F.col("_freight")) * 100,
+                      _as_cents(F.col("_price") + F.col("_freight")), 2)
+        .alias("freight_share_percentage"),
+    ).orderBy(F.desc_nulls_last("freight_share_percentage"), F.asc_nulls_first("customer_state"))
+
+
+def basket_size_distribution(t: Marketplace) -> DataFrame:
+    """Orders (with items) by number of items: count, share of such orders,
+    mean order value (item prices, 2 dp) and orders sold by several sellers."""
+    baskets = _per_order_items(t).groupBy(F.col("items").alias("items_per_order")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("price").alias("_value"),
+        F.count_if(F.col("sellers") > 1).alias("multi_seller_orders"),
+    )
+    return baskets.select(
+        "items_per_order", "orders",
+        share_of_total("orders").alias("percentage"),
+        mean_rounded(F.col("_value"), F.col("orders"), 2).alias("avg_order_value"),
+        "multi_seller_orders",
+    ).orderBy("items_per_order")
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -678,6 +736,8 @@ review_response_times_job = _job(review_response_times)
 monthly_marketplace_kpis_job = _job(monthly_marketplace_kpis)
 geolocation_zip_centroids_job = _job(geolocation_zip_centroids)
 seller_state_delivery_distance_job = _job(seller_state_delivery_distance)
+freight_share_by_customer_state_job = _job(freight_share_by_customer_state)
+basket_size_distribution_job = _job(basket_size_distribution)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -982,3 +1042,34 @@ SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS pur
 FROM mk_orders o LEFT JOIN paid ON o.order_id = paid.order_id
 GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL = """
+WITH per_order AS (
+  SELECT order_id, COUNT(*) AS items, SUM(CAST(price AS DECIMAL(18,2))) AS price,
+         SUM(CAST(freight_value AS DECIMAL(18,2))) AS freight
+  FROM mk_order_items GROUP BY order_id),
+s AS (
+  SELECT c.customer_state, SUM(p.items) AS items, SUM(p.price) AS price, SUM(p.freight) AS freight
+  FROM per_order p JOIN mk_orders o ON p.order_id = o.order_id
+  JOIN mk_customers c ON o.customer_id = c.customer_id
+  WHERE o.order_status = 'delivered' GROUP BY c.customer_state)
+SELECT customer_state, items, CAST(price AS DOUBLE) AS total_price,
+       CAST(freight AS DOUBLE) AS total_freight,
+       CASE WHEN price + freight <> 0 THEN
+         CAST((2 * CAST(freight * 100 AS HUGEINT) * 10000 + CAST((price + freight) * 100 AS HUGEINT))
+              // (2 * CAST((price + freight) * 100 AS HUGEINT)) AS DOUBLE) / 100 END
+         AS freight_share_percentage
+FROM s ORDER BY freight_share_percentage DESC NULLS LAST, customer_state NULLS FIRST
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH per_order AS (
+  SELECT order_id, COUNT(*) AS items, COUNT(DISTINCT seller_id) AS sellers,
+         SUM(CAST(price AS DECIMAL(18,2))) AS value
+  FROM mk_order_items GROUP BY order_id)
+SELECT items AS items_per_order, COUNT(*) AS orders,
+       {_pct_sql('COUNT(*)', '(SELECT COUNT(*) FROM per_order)')} AS percentage,
+       {_rounded_ratio_sql('CAST(SUM(value) * 100 AS HUGEINT)', 'COUNT(*)', 2)} AS avg_order_value,
+       COUNT(*) FILTER (WHERE sellers > 1) AS multi_seller_orders
+FROM per_order GROUP BY items ORDER BY items
+"""

@@ -33,6 +33,8 @@ CASES = [
     (mk.seller_delivery_performance_job, mk.SELLER_DELIVERY_PERFORMANCE_SQL, True),
     (mk.review_response_times_job, mk.REVIEW_RESPONSE_TIMES_SQL, True),
     (mk.monthly_marketplace_kpis_job, mk.MONTHLY_MARKETPLACE_KPIS_SQL, True),
+    (mk.freight_share_by_customer_state_job, mk.FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL, True),
+    (mk.basket_size_distribution_job, mk.BASKET_SIZE_DISTRIBUTION_SQL, True),
 ]
 
 
