@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerlake.sources.files import list_files
+from ledgerlake.sources.files import assert_replaceable, list_files
 
 COLUMNS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -143,6 +143,7 @@ def run_sql(spark: SparkSession, text: str, results_dir: str | None = None) -> S
                 spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
             )
         if results_dir:
+            assert_replaceable(spark, results_dir)
             df.write.mode("overwrite").parquet(results_dir)
             df = spark.read.parquet(results_dir)
         rows = df.count()

@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerlake.sources.csv import read_csv
-from ledgerlake.sources.files import total_bytes
+from ledgerlake.sources.files import assert_replaceable, total_bytes
 from ledgerlake.tables import MARKETPLACE_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -87,6 +87,7 @@ def sniff_line_separator(spark: SparkSession, path: str) -> str:
 def write_table(df: DataFrame, root: str, name: str) -> str:
     """Write Snappy Parquet to ``<root>/tables/<name>``, replacing an earlier run."""
     out = f"{root.rstrip('/')}/tables/{name}"
+    assert_replaceable(df.sparkSession, out)
     df.write.mode("overwrite").option("compression", "snappy").parquet(out)
     return out
 

@@ -32,3 +32,20 @@ def exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return False
         raise
+
+
+def assert_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a folder that holds anything but Spark's own output.
+
+    Jobs that replace an earlier result (conversion reruns, exports, current
+    copies) only ever overwrite a folder whose visible files are all the
+    ``part-`` files a Spark write produces; a folder with any other file is
+    left alone and the job fails instead.
+    """
+    if not exists(spark, path):
+        return
+    names = list_files(spark, path).select(F.regexp_extract("path", r"[^/]+$", 0).alias("name"))
+    foreign = names.where(~F.col("name").startswith("part-")).limit(3).collect()
+    if foreign:
+        found = ", ".join(r.name for r in foreign)
+        raise ValueError(f"refusing to replace {path}: it holds files no Spark write made ({found})")

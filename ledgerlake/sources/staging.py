@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlake.sources.csv import split_malformed
-from ledgerlake.sources.files import exists
+from ledgerlake.sources.files import assert_replaceable, exists
 from ledgerlake.tables import STAGING_COLUMNS, STAGING_SCHEMA
 
 SNAPSHOT_COLUMN = "snapshot_ts"
@@ -23,6 +23,7 @@ SNAPSHOT_COLUMN = "snapshot_ts"
 
 def create_staging_table(spark: SparkSession, path: str, schema: StructType = STAGING_SCHEMA) -> None:
     """An empty staging table with the declared schema."""
+    assert_replaceable(spark, path)
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
@@ -78,6 +79,8 @@ def snapshot_table(df: DataFrame, root: str, at: dt.datetime) -> str:
     (over)written. Returns the label.
     """
     label = snapshot_label(at)
+    current = f"{root.rstrip('/')}/current"
+    assert_replaceable(df.sparkSession, current)
     (
         df.withColumn(SNAPSHOT_COLUMN, F.lit(label))
         .write.mode("overwrite")
@@ -85,7 +88,7 @@ def snapshot_table(df: DataFrame, root: str, at: dt.datetime) -> str:
         .partitionBy(SNAPSHOT_COLUMN)
         .parquet(f"{root.rstrip('/')}/snapshots")
     )
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/current")
+    df.write.mode("overwrite").parquet(current)
     return label
 
 
@@ -105,6 +108,7 @@ def export_result(df: DataFrame, root: str, name: str) -> str:
     two stay apart when read back.
     """
     path = f"{root.rstrip('/')}/{name}"
+    assert_replaceable(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("header", True)

@@ -254,3 +254,15 @@ def test_convert_twice_replaces_the_first_run(spark):
     convert_table(spark, source, out)
     again = convert_table(spark, source, out)
     assert spark.read.parquet(again.output_path).count() == 4
+
+
+def test_replacing_refuses_folders_spark_did_not_write(spark):
+    root = scratch()
+    mine = write_bytes(os.path.join(root, "res", "notes.txt"), b"kept")
+    df = spark.createDataFrame([(1,)], "k int")
+    with pytest.raises(ValueError):
+        staging.export_result(df, root, "res")
+    assert open(mine, "rb").read() == b"kept"
+    staging.export_result(df, root, "fresh")
+    staging.export_result(df, root, "fresh")
+    assert staging.read_export(spark, os.path.join(root, "fresh"), df.schema).count() == 1
