@@ -651,6 +651,36 @@ def basket_size_distribution(t: Marketplace) -> DataFrame:
     ).orderBy("items_per_order")
 
 
+def repeat_purchase_interval(t: Marketplace) -> DataFrame:
+    """Per customer state: people with two or more orders, their orders, and the
+    mean days between a person's consecutive purchases (2 dp).
+
+    A person's consecutive gaps add up to their last purchase minus their
+    first, so the mean over all gaps of a state is the sum of those spans
+    over the sum of (orders - 1): plain partial aggregates, no window, so a
+    person with very many orders never gathers in one task. A person counts
+    in the state of their latest order, ties to the greater state code.
+    """
+    purchases = t.orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
+        t.customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id")
+    per_person = purchases.groupBy("customer_unique_id").agg(
+        F.count("order_id").alias("orders"),
+        F.min("order_purchase_timestamp").alias("first"),
+        F.max("order_purchase_timestamp").alias("last"),
+        F.max(F.struct("order_purchase_timestamp", "customer_state")).alias("_latest"),
+    ).where(F.col("orders") >= 2)
+    per_state = per_person.groupBy(F.col("_latest.customer_state").alias("customer_state")).agg(
+        F.count(F.lit(1)).alias("repeat_customers"),
+        F.sum("orders").alias("repeat_orders"),
+        F.sum(_seconds_between("first", "last")).alias("_span"),
+        F.sum(F.col("orders") - 1).alias("_gaps"),
+    )
+    return per_state.select(
+        "customer_state", "repeat_customers", "repeat_orders",
+        ratio_rounded(F.col("_span"), F.col("_gaps") * 86400, 2).alias("avg_days_between_orders"),
+    ).orderBy(F.desc("repeat_customers"), F.asc_nulls_first("customer_state"))
+
+
 # --------------------------------------------------------------------------
 # Wide order lines for downstream reporting
 # --------------------------------------------------------------------------
@@ -738,6 +768,7 @@ geolocation_zip_centroids_job = _job(geolocation_zip_centroids)
 seller_state_delivery_distance_job = _job(seller_state_delivery_distance)
 freight_share_by_customer_state_job = _job(freight_share_by_customer_state)
 basket_size_distribution_job = _job(basket_size_distribution)
+repeat_purchase_interval_job = _job(repeat_purchase_interval)
 
 
 def order_lines_wide_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -1073,3 +1104,19 @@ SELECT items AS items_per_order, COUNT(*) AS orders,
        COUNT(*) FILTER (WHERE sellers > 1) AS multi_seller_orders
 FROM per_order GROUP BY items ORDER BY items
 """
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH p AS (
+  SELECT c.customer_unique_id AS person, COUNT(o.order_id) AS orders,
+         date_diff('second', MIN(o.order_purchase_timestamp), MAX(o.order_purchase_timestamp)) AS span,
+         arg_max(c.customer_state, (o.order_purchase_timestamp, c.customer_state)) AS state
+  FROM mk_orders o JOIN mk_customers c ON o.customer_id = c.customer_id
+  GROUP BY c.customer_unique_id HAVING COUNT(o.order_id) >= 2),
+s AS (
+  SELECT state AS customer_state, COUNT(*) AS repeat_customers, SUM(orders) AS repeat_orders,
+         SUM(span) AS span, SUM(orders - 1) AS gaps
+  FROM p GROUP BY state)
+SELECT customer_state, repeat_customers, CAST(repeat_orders AS BIGINT) AS repeat_orders,
+       {_signed_ratio_sql('span', 'gaps * 86400', 2)} AS avg_days_between_orders
+FROM s ORDER BY repeat_customers DESC, customer_state NULLS FIRST
+"""

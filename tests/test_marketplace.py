@@ -35,6 +35,7 @@ CASES = [
     (mk.monthly_marketplace_kpis_job, mk.MONTHLY_MARKETPLACE_KPIS_SQL, True),
     (mk.freight_share_by_customer_state_job, mk.FREIGHT_SHARE_BY_CUSTOMER_STATE_SQL, True),
     (mk.basket_size_distribution_job, mk.BASKET_SIZE_DISTRIBUTION_SQL, True),
+    (mk.repeat_purchase_interval_job, mk.REPEAT_PURCHASE_INTERVAL_SQL, True),
 ]
 
 

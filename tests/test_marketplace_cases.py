@@ -116,3 +116,23 @@ def test_review_response_times_round_away_from_zero(spark):
     t = Marketplace.from_frames(spark, order_reviews=reviews)
     got = [tuple(r) for r in mk.review_response_times(t).collect()]
     assert got == [(5, 2, 2.0, 3.0), (1, 1, -0.01, -0.01)]
+
+
+def test_repeat_purchase_interval_pools_gaps(spark):
+    orders = _frame(spark, "mk_orders", [
+        ("o1", "c1", "delivered", _ts(2024, 1, 1), None, None, None, None),
+        ("o2", "c2", "delivered", _ts(2024, 1, 4), None, None, None, None),
+        ("o3", "c3", "delivered", _ts(2024, 1, 10), None, None, None, None),
+        ("o4", "c4", "delivered", _ts(2024, 2, 1), None, None, None, None),
+        ("o5", "c5", "delivered", _ts(2024, 2, 2, 12), None, None, None, None),
+        ("o6", "c6", "delivered", _ts(2024, 3, 1), None, None, None, None),
+    ])
+    customers = _frame(spark, "mk_customers", [
+        ("c1", "u1", "01000", "x", "RJ"), ("c2", "u1", "01000", "x", "RJ"),
+        ("c3", "u1", "01000", "x", "SP"), ("c4", "u2", "01000", "x", "SP"),
+        ("c5", "u2", "01000", "x", "SP"), ("c6", "u3", "01000", "x", "MG"),
+    ])
+    t = Marketplace.from_frames(spark, orders=orders, customers=customers)
+    got = [tuple(r) for r in mk.repeat_purchase_interval(t).collect()]
+    # u1: gaps 3 and 6 days; u2: one gap of 1.5 days; both counted in SP (their latest order).
+    assert got == [("SP", 2, 5, 3.5)]
