@@ -29,3 +29,8 @@ def ascii_lower(text: Column) -> Column:
 def utf8(text: Column) -> Column:
     """The text's UTF-8 bytes; NULL counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
+
+
+def row_identity(key: Column, text: Column) -> list[Column]:
+    """A row's key and text as two sums, ``row`` and ``text_sum``: equal rows share them."""
+    return [F.xxhash64(key, text).alias("row"), F.crc32(text).alias("text_sum")]

@@ -200,6 +200,16 @@ def _search(phrases, text: str, last: bool):
     return run
 
 
+def cut_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without the passages they share with the benchmark.
+
+    A text of which nothing but white space is left goes altogether.
+    """
+    found = find_contamination(docs, benchmark, text)
+    empty = (F.size("spans") > 0) & (F.trim("clean_text") == "")
+    return found.where(~empty).withColumn(text, F.col("clean_text")).select(docs.columns)
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which."""
     found = find_contamination(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import read_table, saved
+from ledgerlake.llm.common import read_table, row_identity, saved
 
 #: Characters beside a value in which terms count as its context.
 REACH = 40
@@ -123,10 +123,10 @@ def _named(kind: str):
 
 def _contexts(found: DataFrame) -> DataFrame:
     """Terms beside each protected value: where they stand, and a hash of the value."""
-    values = found.select("__row", "__text_sum", F.explode("__contexts").alias("c"))
+    values = found.select("row", "text_sum", F.explode("__contexts").alias("c"))
     sides = values.select(
-        "__row",
-        "__text_sum",
+        "row",
+        "text_sum",
         "c.value",
         F.explode(
             F.array(
@@ -136,11 +136,11 @@ def _contexts(found: DataFrame) -> DataFrame:
         ).alias("side"),
     )
     terms = sides.select(
-        "__row", "__text_sum", "value", "side.at", F.explode(pattern_spans(F.col("side.text"), TERM)).alias("t")
+        "row", "text_sum", "value", "side.at", F.explode(pattern_spans(F.col("side.text"), TERM)).alias("t")
     )
     return terms.select(
-        "__row",
-        "__text_sum",
+        "row",
+        "text_sum",
         "value",
         F.lower("t.value").alias("term"),
         (F.col("at") + F.col("t.start")).alias("start"),
@@ -154,12 +154,12 @@ def revealing_terms(near: DataFrame, texts: DataFrame, text: str) -> DataFrame:
     ``near`` has a row for each ``term`` beside a ``value``; every text counts
     towards a term's occurrences.
     """
-    places = near.select("__row", "__text_sum", "term", "start", "value")
+    places = near.select("row", "text_sum", "term", "start", "value")
     candidates = saved(
         places.groupBy("term")
         .agg(
             F.count_distinct("value").alias("values"),
-            F.count_distinct("__row", "__text_sum", "start").alias("beside"),
+            F.count_distinct("row", "text_sum", "start").alias("beside"),
         )
         .where(F.col("values") >= SUPPORT)
     )
@@ -178,7 +178,7 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     start, then of revealing terms (kinds ``hint`` to generalise, ``clue`` to remove).
 
     Code points, end exclusive. NULL and empty texts have none. Repeated rows stay.
-    ``__row`` and ``__text_sum`` identify a row's id and text for joins.
+    ``row`` and ``text_sum`` identify a row's id and text for joins.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     whole = docs.select(F.col(key).alias(key), body.alias("__text"))
@@ -199,7 +199,7 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = saved(
         whole.withColumn("__found", protected_spans(F.col("__text"))).select(
             key,
-            *_row_identity(F.col(key), F.col("__text")),
+            *row_identity(F.col(key), F.col("__text")),
             spans.alias("__spans"),
             F.transform("__found", context).alias("__contexts"),
         )
@@ -209,30 +209,26 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     kind = F.when(F.col("share") >= REMOVE, F.lit("clue")).otherwise(F.lit("hint"))
     extra = (
         near.join(terms, "term")
-        .select("__row", "__text_sum", F.struct(kind.alias("kind"), "start", "end").alias("span"))
-        .groupBy("__row", "__text_sum")
+        .select("row", "text_sum", F.struct(kind.alias("kind"), "start", "end").alias("span"))
+        .groupBy("row", "text_sum")
         .agg(F.array_sort(F.collect_set("span")).alias("__extra"))
     )
     private = F.concat("__spans", F.coalesce("__extra", F.array().cast("array<struct<kind: string, start: int, end: int>>")))
-    return found.join(extra, ["__row", "__text_sum"], "left").select(
-        key, "__row", "__text_sum", private.alias("private")
+    return found.join(extra, ["row", "text_sum"], "left").select(
+        key, "row", "text_sum", private.alias("private")
     )
 
 
-def _row_identity(key: Column, text: Column) -> list[Column]:
-    """A row's id and text as two sums: equal rows share them."""
-    return [F.xxhash64(key, text).alias("__row"), F.crc32(text).alias("__text_sum")]
-
-
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows with private data replaced by ``[kind]`` in ``text``; clues vanish.
 
     A NULL text becomes empty. Overlapping spans are replaced once, by the first.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    row, text_sum = _row_identity(F.col(key), body)
+    row, text_sum = row_identity(F.col(key), body)
+    own = ["__row", "__text_sum"]
     spans = find_private_data(docs, key, text).where(F.size("private") > 0)
-    spans = spans.select("__row", "__text_sum", "private").dropDuplicates(["__row", "__text_sum"])
+    spans = spans.select("row", "text_sum", "private").toDF(*own, "__private").dropDuplicates(own)
 
     def cut(done: Column, s: Column) -> Column:
         label = F.when(s["kind"] == "clue", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
@@ -242,7 +238,7 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         )
 
     by_start = F.array_sort(
-        F.transform("private", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+        F.transform("__private", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     )
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     clean = F.aggregate(
@@ -251,12 +247,9 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
         cut,
         lambda d: F.concat(F.array_join(d["out"], ""), F.substring(body, d["at"] + 1, F.length(body))),
     )
-    joined = docs.withColumns({"__row": row, "__text_sum": text_sum}).join(
-        spans, ["__row", "__text_sum"], "left"
-    )
-    return joined.withColumn(text, F.when(F.col("private").isNull(), body).otherwise(clean)).drop(
-        "__row", "__text_sum", "private"
-    )
+    joined = docs.withColumns(dict(zip(own, (row, text_sum), strict=True))).join(spans, own, "left")
+    changed = F.when(F.col("__private").isNull(), body).otherwise(clean)
+    return joined.withColumn(text, changed).drop(*own, "__private")
 
 
 def _joined(spans: Column) -> Column:

@@ -26,8 +26,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ledgerlake.llm.common import read_table, saved, utf8
+from ledgerlake.llm.common import read_table, row_identity, saved, utf8
 from ledgerlake.llm.components import connected_components
 
 BITS = 64
@@ -65,18 +66,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, text: str, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` (a signed long) of every row; NULL text is empty."""
+    """``doc_id``, ``fingerprint`` (a signed long) and the row's identity; NULL text is empty."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = [fingerprint(bytes(t), shingle_words) for t in batch["text"]]
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.uint64).view(np.int64)}
-            )
+            found = np.array(prints, np.uint64).view(np.int64)
+            yield batch.drop(columns="text").assign(fingerprint=found)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", utf8(F.col(text)).alias("text"))
-    return rows.mapInPandas(run, f"doc_id {kind}, fingerprint long")
+    identity = row_identity(F.col("doc_id"), F.coalesce(F.col(text), F.lit("")))
+    rows = docs.select("doc_id", *identity, utf8(F.col(text)).alias("text"))
+    return rows.mapInPandas(run, f"doc_id {kind}, row long, text_sum long, fingerprint long")
 
 
 def close_masks(lanes: np.ndarray, count: int, radius: int) -> np.ndarray:
@@ -211,11 +212,12 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, text: str = "text", shingle_words: int = 3, radius: int = 3
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` of every row.
+    """``doc_id``, ``fingerprint`` (signed long), ``component_id`` and ``component`` of every row.
 
     ``component_id`` is the smallest doc_id reachable through links, the row's own
-    included (NULL if none has an id). NULL and wordless texts share fingerprint
-    0. Repeated rows stay repeated. Other columns are ignored.
+    included (NULL if none has an id); ``component`` names the group even where ids
+    repeat. NULL and wordless texts share fingerprint 0. Repeated rows stay
+    repeated. ``row`` and ``text_sum`` identify a row; other columns are ignored.
     """
     prints = saved(with_fingerprints(docs, text, shingle_words))
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
@@ -224,8 +226,27 @@ def near_duplicates(
         groups.select(F.col("node").alias("fingerprint"), F.col("component")), "fingerprint", "left"
     ).withColumn("component", F.coalesce("component", "fingerprint"))
     lowest = members.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = members.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = members.join(lowest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(labels, "fingerprint")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, text: str = "text", shingle_words: int = 3, radius: int = 3
+) -> DataFrame:
+    """The rows of ``docs`` with one left of each near-duplicate group: the smallest doc_id.
+
+    A row without an id stays only if its whole group has none.
+    """
+    groups = near_duplicates(docs, text, shingle_words, radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "text_sum")
+    chosen = groups.groupBy("component").agg(F.min(order).alias("first"))
+    own = ["__row", "__text_sum"]
+    chosen = chosen.select("first.row", "first.text_sum").toDF(*own)
+    identity = row_identity(F.col("doc_id"), F.coalesce(F.col(text), F.lit("")))
+    rows = docs.withColumns(dict(zip(own, identity, strict=True))).join(chosen, own, "left_semi")
+    # Rows equal in id and text lie side by side after the join; the first stays.
+    place = F.row_number().over(Window.partitionBy(*own).orderBy(F.lit(0)))
+    return rows.withColumn("__place", place).where("__place = 1").drop(*own, "__place")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
