@@ -93,7 +93,9 @@ def snippets(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     start = np.repeat(stops, pieces) + part * SPREAD
     end = np.minimum(start + SPREAD, np.repeat(stops + runs, pieces)) + LENGTH - 1
-    return lowest[start].astype(np.int64), start, end
+    # Smallest hashes crowd at the low end; an odd factor spreads them over all ranges.
+    spread = lowest[start] * np.uint64(0x9E3779B97F4B) & np.uint64((1 << HASH_BITS) - 1)
+    return spread.astype(np.int64), start, end
 
 
 class Chunk:
