@@ -145,6 +145,21 @@ def _sketch(text: str) -> int:
     return min(xxhash.xxh64_intdigest(r) for r in runs) >> 1
 
 
+def _entry_counts(known=None):
+    """Count the texts that hold each lexicon entry, or each of the ``known`` ones."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                entries = {e for w in _words(text) for e in _entries(w)}
+                found.update(entries if known is None else entries & known.value)
+        if found:
+            yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
+
+    return run
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on labelled documents (``doc_id``, ``text``; ``doc_id``, ``toxic`` 0 or 1).
 
@@ -182,16 +197,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     if not seen.get(1) or not seen.get(0):
         return ToxicityModel()
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update({e for w in _words(text) for e in _entries(w)})
-        yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
-
     toxic = (
         texts.where("toxic = 1")
-        .mapInPandas(counted, "entry string, n long")
+        .mapInPandas(_entry_counts(), "entry string, n long")
         .groupBy("entry")
         .agg(F.sum("n").alias("n"))
         .where("n >= 2")
@@ -201,14 +209,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     entries = {r["entry"]: r["n"] for r in toxic.collect()}
     shared = docs.sparkSession.sparkContext.broadcast(set(entries))
 
-    def counted_known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                found.update({e for w in _words(text) for e in _entries(w) if e in shared.value})
-        yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
-
-    clean = texts.where("toxic = 0").mapInPandas(counted_known, "entry string, n long")
+    clean = texts.where("toxic = 0").mapInPandas(_entry_counts(shared), "entry string, n long")
     clean_counts = {r[0]: r[1] for r in clean.groupBy("entry").agg(F.sum("n")).collect()}
     # Clean texts stand for all clean labels: one counts as many as it was drawn from.
     scale = rates[1] / rates[0]
