@@ -77,6 +77,42 @@ def merge_customer_state(existing: DataFrame, batch_clean: DataFrame) -> DataFra
     )
 
 
+def product_state(clean: DataFrame) -> DataFrame:
+    """Per stock code: resolved description and when it was last seen (kept for later merges)."""
+    return (
+        clean.where(F.col("stock_code").isNotNull())
+        .groupBy("stock_code")
+        .agg(_latest("description").alias("_l"))
+        .select(
+            "stock_code",
+            F.col("_l.description").alias("description"),
+            F.col("_l.invoice_date").alias("description_seen_at"),
+        )
+    )
+
+
+def merge_product_state(existing: DataFrame, batch_clean: DataFrame) -> DataFrame:
+    """Merge a new batch into a product state; equals resolving both batches together."""
+    both = existing.select("stock_code", "description", "description_seen_at").unionByName(
+        product_state(batch_clean)
+    )
+    latest = _latest("description", "description_seen_at")
+    return both.groupBy("stock_code").agg(latest.alias("_l")).select(
+        "stock_code",
+        F.col("_l.description").alias("description"),
+        F.col("_l.description_seen_at").alias("description_seen_at"),
+    )
+
+
+def merge_invoices(existing: DataFrame, batch_clean: DataFrame) -> DataFrame:
+    """Merge a new batch into the invoice dimension: the smallest triple of both stays."""
+    smallest = F.min(F.struct("invoice_date", "customer_id", "country"))
+    both = existing.unionByName(dim_invoice(batch_clean))
+    return both.groupBy("invoice_number").agg(smallest.alias("_s")).select(
+        "invoice_number", "_s.customer_id", "_s.invoice_date", "_s.country"
+    )
+
+
 def dim_date(clean: DataFrame) -> DataFrame:
     """One row per sale date with a yyyyMMdd key and calendar parts."""
     days = clean.where(F.col("invoice_date").isNotNull()).select(
@@ -88,12 +124,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
 
 def dim_product(clean: DataFrame) -> DataFrame:
     """One row per stock code with the description of its latest line."""
-    return (
-        clean.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code")
-        .agg(_latest("description").alias("_l"))
-        .select("stock_code", F.col("_l.description").alias("description"))
-    )
+    return product_state(clean).select("stock_code", "description")
 
 
 def dim_invoice(clean: DataFrame) -> DataFrame:

@@ -129,18 +129,21 @@ def key_violations(table: str, df: DataFrame, key: str) -> DataFrame:
 def assert_gapless(df: DataFrame, column: str, start: int | None = None) -> None:
     """Fail unless ``column`` holds ids forming one run without gaps (from ``start``).
 
-    One aggregate, so no rows are shuffled: the count of non-NULL ids must equal
-    ``max - min + 1``, which fails on any gap and on a repeat without a
-    matching gap elsewhere; the numbering that produces the ids rules out
-    the rest.
+    One aggregate, so no rows are shuffled: count, sum and sum of squares of the ids
+    must be those of a run from the smallest to the largest.
     """
+    exact = F.col(column).cast("decimal(19,0)")
     row = df.agg(
         F.count(column).alias("n"), F.count(F.lit(1)).alias("rows"),
         F.min(column).alias("lo"), F.max(column).alias("hi"),
+        F.sum(exact).alias("total"), F.sum((exact * exact).cast("decimal(38,0)")).alias("squares"),
     ).first()
     if row.rows == 0:
         return
-    if row.n != row.rows or row.hi - row.lo + 1 != row.n or (start is not None and row.lo != start):
+    lo, hi = int(row.lo or 0), int(row.hi or 0)
+    squares = (hi * (hi + 1) * (2 * hi + 1) - (lo - 1) * lo * (2 * lo - 1)) // 6
+    complete = row.n == row.rows == hi - lo + 1 and row.total == (lo + hi) * row.n // 2
+    if not complete or row.squares != squares or (start is not None and lo != start):
         raise ValueError(f"{column} is not a gapless run: {row.asDict()}")
 
 

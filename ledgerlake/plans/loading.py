@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 
 from ledgerlake.plans import sales
 from ledgerlake.sources import staging
-from ledgerlake.sources.catalog import SqlRun, run_sql
+from ledgerlake.sources.catalog import SqlRun, drop_definition, run_sql, run_statements
 from ledgerlake.tables import MARKETPLACE_TABLES, SALES_TABLE, read_sales, read_table, table_path
 from ledgerlake.workspace import fresh_dir
 
@@ -91,11 +91,11 @@ def register_sales_views(spark: SparkSession, staging_table: str) -> DataFrame:
 
 
 def register_sales_views_job(spark: SparkSession, root: str) -> DataFrame:
-    """Register the raw lines as staging.sales_lines and create the six views over it."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS staging")
-    spark.sql("DROP TABLE IF EXISTS staging.sales_lines")
-    spark.catalog.createTable("staging.sales_lines", path=table_path(root, SALES_TABLE), source="parquet")
-    return register_sales_views(spark, "staging.sales_lines")
+    """Register the raw lines in a namespace of their own and create the six views over them."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS sales_views")
+    drop_definition(spark, "sales_views.sales_lines")
+    spark.catalog.createTable("sales_views.sales_lines", path=table_path(root, SALES_TABLE), source="parquet")
+    return register_sales_views(spark, "sales_views.sales_lines")
 
 
 def preview_table_job(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -168,3 +168,19 @@ def run_ad_hoc_sql_job(spark: SparkSession, root: str, text: str = AD_HOC_EXAMPL
     run: SqlRun = run_sql(spark, text, results_dir=fresh_dir(spark, "sql_results"))
     return run.report
 
+
+#: Statements a dashboard user might send together; one asks for a column that is not there.
+AD_HOC_STATEMENTS = {
+    "status": "SELECT order_status, count(*) AS orders FROM mk_orders GROUP BY order_status",
+    "orders": "SELECT order_id, order_status, customer_id FROM mk_orders",
+    "none": "SELECT order_id FROM mk_order_payments WHERE payment_sequential IS NULL",
+    "broken": "SELECT no_such_column FROM mk_orders",
+}
+
+
+def ad_hoc_sql_results_job(
+    spark: SparkSession, root: str, statements: dict[str, str] = AD_HOC_STATEMENTS
+) -> DataFrame:
+    """Run SQL statements over the marketplace tables and return all their rows."""
+    register_marketplace_views(spark, root)
+    return run_statements(spark, statements, fresh_dir(spark, "sql_results"))

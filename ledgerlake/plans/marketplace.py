@@ -378,11 +378,11 @@ def customer_retention_by_person(t: Marketplace) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def _kpi_rows(frame: DataFrame, pairs: list[tuple[str, Column]]) -> DataFrame:
-    one_row = frame.agg(*[c.cast("string").alias(f"m{i}") for i, (_, c) in enumerate(pairs)])
-    return _stack([
-        one_row.select(F.lit(label).alias("metric"), F.col(f"m{i}").alias("value"))
-        for i, (label, _) in enumerate(pairs)
-    ])
+    """One scan and one aggregate for all metrics of a table."""
+    metrics = [
+        F.struct(F.lit(label).alias("metric"), c.cast("string").alias("value")) for label, c in pairs
+    ]
+    return frame.agg(F.array(*metrics).alias("metrics")).select(F.inline("metrics"))
 
 
 def _dashboard(t: Marketplace, short: bool, products: bool, delivered_label: str | None):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerlake.plans import marketplace as mk
+from ledgerlake.sources.csv import write_csv
+from ledgerlake.sources.errors import reason
 from ledgerlake.tables import Marketplace
 from ledgerlake.workspace import fresh_dir
 
@@ -46,11 +48,10 @@ def _materialise(name: str, query, t: Marketplace, path: str, run: str) -> tuple
     try:
         obs = Observation(f"report_{name}_{run}")
         result = query(t).observe(obs, F.count(F.lit(1)).alias("rows"))
-        result.write.mode("overwrite").option("header", True).csv(path)
+        write_csv(result, path)
         return (name, "success", int(obs.get["rows"]), path, None)
     except Exception as exc:  # recorded in the manifest; the run goes on
-        reason = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-        return (name, "failed", None, path, reason)
+        return (name, "failed", None, path, reason(exc))
 
 
 def business_report(

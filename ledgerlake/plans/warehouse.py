@@ -10,6 +10,7 @@ Re-running a build registers a new version of every layer.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -31,7 +32,9 @@ from pyspark.sql.types import (
 from ledgerlake.operators import dimensions as dims
 from ledgerlake.operators import quality
 from ledgerlake.operators.cleaning import clean_sales, drop_keyless, flag_returns
+from ledgerlake.sources.catalog import drop_definition
 from ledgerlake.sources.csv import read_sales_csv
+from ledgerlake.sources.errors import reason
 from ledgerlake.tables import (
     ALL_SCHEMAS,
     MARKETPLACE_TABLES,
@@ -71,6 +74,9 @@ STAR_SCHEMAS = {
 }
 
 
+log = logging.getLogger(__name__)
+
+
 def _plain(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
@@ -112,7 +118,7 @@ class Warehouse:
         """Point ``namespace.table`` at ``path``, replacing an earlier definition."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        drop_definition(self.spark, name)
         self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
 
@@ -215,20 +221,52 @@ def no_key_violations(tables: dict[str, DataFrame]) -> None:
 # Incremental loads
 # --------------------------------------------------------------------------
 
-def load_fact(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+def load_fact(wh: Warehouse, batch_clean: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load a batch of cleaned lines into analytics.fact_sales.
 
     The first load writes the fact; later loads append, numbering the new
-    rows from the existing maximum id + 1 without rewriting earlier rows.
+    rows from the existing maximum id + 1 without rewriting earlier rows. A batch
+    is written aside and checked first (ids, and foreign keys if ``dimensions``
+    are given), so readers never see rows that fail.
     """
     spark, path = wh.spark, wh.location("analytics", "fact_sales")
+    top = 0 if path is None else spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
+    aside = wh.new_version("analytics", "fact_sales_batches")
+    dims.fact_sales(batch_clean, start=top + 1).write.parquet(aside)
+    batch = spark.read.parquet(aside)
+    quality.assert_gapless(batch, "sales_id", top + 1)
+    if dimensions is not None:
+        no_orphans("fact_sales", batch, dimensions)
     if path is None:
-        return wh.save("analytics", "fact_sales", dims.fact_sales(batch_clean),
-                       check=lambda written: quality.assert_gapless(written, "sales_id", 1))
-    top = spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
-    appended = wh.append("analytics", "fact_sales", dims.fact_sales(batch_clean, start=top + 1))
-    quality.assert_gapless(appended, "sales_id", 1)
-    return appended
+        return wh.register("analytics", "fact_sales", aside)
+    return wh.append("analytics", "fact_sales", batch)
+
+
+def no_orphans(child: str, rows: DataFrame, tables: dict[str, DataFrame]) -> None:
+    """Raise when a non-NULL foreign key of ``rows`` has no row in its parent table."""
+    for table, column, parent, key in STAR_FOREIGN_KEYS:
+        if table == child:
+            found = quality.foreign_key_violations(table, rows, column, parent, tables[parent], key).first()
+            if found["violations"]:
+                raise ValueError(f"{table}.{column}: {found['violations']} rows have no {parent} row")
+
+
+def _kept_state(wh: Warehouse, table: str, seen_at: str) -> DataFrame | None:
+    """What earlier loads know of a dimension: its state table, or else the dimension
+    itself, whose attributes then count as older than any dated line."""
+    if (path := wh.location("analytics", f"{table}_state")) is not None:
+        return wh.spark.read.parquet(path)
+    if (path := wh.location("analytics", table)) is not None:
+        return wh.spark.read.parquet(path).withColumn(seen_at, F.lit(None).cast("timestamp_ntz"))
+    return None
+
+
+def _save_resolved(wh: Warehouse, table: str, state: DataFrame, columns: list[str]) -> DataFrame:
+    """Write a dimension and the state it comes from."""
+    kept = wh.save("analytics", f"{table}_state", state)
+    return wh.save(
+        "analytics", table, kept.select(columns), check=lambda written: no_key_violations({table: written})
+    )
 
 
 def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
@@ -238,14 +276,65 @@ def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
     batches equals resolving all their lines at once. The merged state is a
     new version, read from the current one, so nothing is overwritten.
     """
-    spark, state_path = wh.spark, wh.location("analytics", "dim_customer_state")
-    if state_path is not None:
-        state = dims.merge_customer_state(spark.read.parquet(state_path), batch_clean)
-    else:
-        state = dims.customer_country_state(batch_clean)
-    wh.save("analytics", "dim_customer_state", state)
-    return wh.save("analytics", "dim_customer", spark.table("analytics.dim_customer_state").select(
-        "customer_id", "country"), check=lambda written: no_key_violations({"dim_customer": written}))
+    old = _kept_state(wh, "dim_customer", "country_seen_at")
+    state = dims.customer_country_state(batch_clean) if old is None else dims.merge_customer_state(old, batch_clean)
+    return _save_resolved(wh, "dim_customer", state, ["customer_id", "country"])
+
+
+def upsert_products(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Merge a batch into analytics.dim_product: insert new codes, update changed descriptions."""
+    old = _kept_state(wh, "dim_product", "description_seen_at")
+    state = dims.product_state(batch_clean) if old is None else dims.merge_product_state(old, batch_clean)
+    return _save_resolved(wh, "dim_product", state, ["stock_code", "description"])
+
+
+def upsert_invoices(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Merge a batch into analytics.dim_invoice."""
+    path = wh.location("analytics", "dim_invoice")
+    rows = dims.dim_invoice(batch_clean) if path is None else dims.merge_invoices(
+        wh.spark.read.parquet(path), batch_clean)
+    return wh.save("analytics", "dim_invoice", rows,
+                   check=lambda written: no_key_violations({"dim_invoice": written}))
+
+
+def add_dates(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Add a batch's new sale dates to analytics.dim_date."""
+    path, rows = wh.location("analytics", "dim_date"), dims.dim_date(batch_clean)
+    if path is not None:
+        rows = wh.spark.read.parquet(path).unionByName(rows).distinct()
+    return wh.save("analytics", "dim_date", rows,
+                   check=lambda written: no_key_violations({"dim_date": written}))
+
+
+def load_batch(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Load a batch of cleaned lines into the whole star and return the fact.
+
+    The dimensions come first, so every new fact finds its dimension rows; the
+    facts are checked against them before they are appended. The result equals
+    building the star from all batches together, but for the order of fact ids.
+    """
+    dimensions = {
+        "dim_date": add_dates(wh, batch_clean),
+        "dim_product": upsert_products(wh, batch_clean),
+        "dim_customer": upsert_customers(wh, batch_clean),
+        "dim_invoice": upsert_invoices(wh, batch_clean),
+    }
+    return load_fact(wh, batch_clean, dimensions)
+
+
+def described_facts(spark: SparkSession) -> DataFrame:
+    """Every fact with its date, description and countries from the dimensions (NULL keys stay)."""
+    invoices = spark.table("analytics.dim_invoice").select("invoice_number", F.col("country").alias("invoice_country"))
+    customers = spark.table("analytics.dim_customer").select("customer_id", F.col("country").alias("customer_country"))
+    return (
+        spark.table("analytics.fact_sales")
+        .join(invoices, "invoice_number", "left")
+        .join(spark.table("analytics.dim_product"), "stock_code", "left")
+        .join(customers, "customer_id", "left")
+        .join(spark.table("analytics.dim_date").select("date_key", "invoice_date"), "date_key", "left")
+        .select("sales_id", "invoice_number", "invoice_country", "stock_code", "description", "customer_id",
+                "customer_country", "date_key", "invoice_date", "quantity", "unit_price", "line_total")
+    )
 
 
 # --------------------------------------------------------------------------
@@ -268,8 +357,26 @@ def create_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return wh
 
 
+def _not_empty(lines: DataFrame) -> None:
+    if lines.isEmpty():
+        raise ValueError("the file holds no sales lines")
+
+
+def _has_keys(lines: DataFrame) -> None:
+    """Raise when a line has neither invoice nor stock code."""
+    if not lines.where("invoice IS NULL AND stock_code IS NULL").isEmpty():
+        raise ValueError("cleaned lines without any key")
+
+
+def _obeys_cleaning(lines: DataFrame) -> None:
+    """Raise when a cleaned line breaks a cleaning rule: keys, quantities and prices."""
+    _has_keys(lines)
+    if not lines.where("quantity < 0 OR price <= 0").isEmpty():
+        raise ValueError("cleaned lines with a negative quantity or a price that is not positive")
+
+
 def build_warehouse(
-    spark: SparkSession, source: str | list[str], root: str, clean: bool = True
+    spark: SparkSession, source: str | list[str], root: str, clean: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Ingest a sales-line CSV and build the star, stopping at the first failed step.
 
@@ -279,32 +386,36 @@ def build_warehouse(
     new versions of all layers.
     ``clean=False`` keeps the raw signs: the cleaned layer is then a copy of
     staging without keyless lines, so returns stay negative in the fact.
+    ``multi_line=True`` reads files whose quoted text may hold line breaks.
+    The reason of a failed step is logged.
     """
     wh = Warehouse(spark, root)
     wh.create_namespaces()
 
     def ingest() -> int:
-        return wh.save("staging", "sales_lines", read_sales_csv(spark, source)).count()
+        lines = read_sales_csv(spark, source, multi_line=multi_line)
+        return wh.save("staging", "sales_lines", lines, check=_not_empty).count()
 
     def cleaning() -> int:
         lines = spark.table("staging.sales_lines")
         layer = clean_sales(lines) if clean else drop_keyless(lines)
-        return wh.save("staging", "sales_clean", layer).count()
+        return wh.save("staging", "sales_clean", layer, check=_obeys_cleaning if clean else _has_keys).count()
 
     def dimensions() -> int:
         cleaned = spark.table("staging.sales_clean")
-        built = {
-            "dim_date": dims.dim_date(cleaned), "dim_product": dims.dim_product(cleaned),
-            "dim_customer": dims.dim_customer(cleaned), "dim_invoice": dims.dim_invoice(cleaned),
-        }
 
-        def load(name: str) -> int:
-            return wh.save("analytics", name, built[name],
-                           check=lambda written: no_key_violations({name: written})).count()
+        def simple(name: str, rows: DataFrame) -> DataFrame:
+            return wh.save("analytics", name, rows, check=lambda written: no_key_violations({name: written}))
 
+        builds = (
+            lambda: simple("dim_date", dims.dim_date(cleaned)),
+            lambda: simple("dim_invoice", dims.dim_invoice(cleaned)),
+            lambda: _save_resolved(wh, "dim_product", dims.product_state(cleaned), ["stock_code", "description"]),
+            lambda: _save_resolved(wh, "dim_customer", dims.customer_country_state(cleaned), ["customer_id", "country"]),
+        )
         # The four dimensions are independent jobs; submit them together.
-        with ThreadPoolExecutor(max_workers=len(built)) as pool:
-            return sum(pool.map(load, built))
+        with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+            return sum(pool.map(lambda build: build().count(), builds))
 
     def fact() -> int:
         built = dims.fact_sales(spark.table("staging.sales_clean"))
@@ -319,7 +430,8 @@ def build_warehouse(
             continue
         try:
             statuses.append((step, "success", int(run())))
-        except Exception:  # the step's failure is the reported status
+        except Exception as exc:  # the step's failure is the reported status
+            log.error("%s failed: %s", step, reason(exc))
             statuses.append((step, "failed", None))
             failed = True
     return spark.createDataFrame(statuses, BUILD_STATUS_SCHEMA)

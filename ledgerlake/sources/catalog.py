@@ -8,13 +8,19 @@ kept and reported rather than dropped.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ledgerlake.sources.files import assert_replaceable, list_files
+from ledgerlake.sources.errors import reason
+from ledgerlake.sources.files import child_folders, replace_folder
+
+log = logging.getLogger(__name__)
 
 COLUMNS_SCHEMA = StructType([
     StructField("table_name", StringType()),
@@ -30,10 +36,6 @@ CHANGES_SCHEMA = StructType([
 ])
 
 
-def _plain(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def scan(spark: SparkSession, table: str) -> DataFrame:
     """A catalogued table or view by name, or a Parquet folder by path."""
     if "/" in table or ":" in table:
@@ -42,13 +44,20 @@ def scan(spark: SparkSession, table: str) -> DataFrame:
 
 
 def table_folders(spark: SparkSession, root: str) -> dict[str, str]:
-    """Sub-folders of ``root`` holding Parquet files, as {name: path}."""
-    base = _plain(root).rstrip("/")
-    files = list_files(spark, root, "*.parquet")
-    relative = F.substring(F.regexp_replace("path", "^file:", ""), len(base) + 2, 1 << 20)
-    names = files.select(F.element_at(F.split(relative, "/"), 1).alias("t")).distinct()
-    found = sorted(r.t for r in names.collect() if r.t and not r.t.startswith(("_", ".")))
-    return {t: f"{root.rstrip('/')}/{t}" for t in found}
+    """Sub-folders of ``root``, as {name: path}; data files are not listed."""
+    return {t: f"{root.rstrip('/')}/{t}" for t in child_folders(spark, root)}
+
+
+def drop_definition(spark: SparkSession, name: str) -> None:
+    """Forget a table's definition; its files stay.
+
+    Dropping a managed table would delete its data, so one is refused.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"refusing to replace {name}: it is a managed table, whose data would go with it")
+    spark.sql(f"DROP TABLE {name}")
 
 
 def describe_tables(spark: SparkSession, namespace: str, tables: list[str]) -> DataFrame:
@@ -61,7 +70,7 @@ def describe_tables(spark: SparkSession, namespace: str, tables: list[str]) -> D
 
 
 def _create(spark: SparkSession, namespace: str, table: str, path: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{table}")
+    drop_definition(spark, f"{namespace}.{table}")
     spark.sql(
         f"CREATE TABLE {namespace}.{table} USING parquet "
         f"OPTIONS (mergeSchema 'true') LOCATION '{path}'"
@@ -118,6 +127,9 @@ REPORT_SCHEMA = StructType([
 ])
 
 
+ROWS_SCHEMA = "query_id string, column_names array<string>, cells array<string>, error string, output_path string"
+
+
 @dataclass
 class SqlRun:
     """The outcome of an ad hoc statement: its rows (when it ran) and a report row."""
@@ -126,29 +138,80 @@ class SqlRun:
     report: DataFrame
 
 
+def _bytes_read(spark: SparkSession, group: str) -> int:
+    """Bytes that the jobs of a group read from storage, as their tasks counted them."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty(10_000)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+
+
 def run_sql(spark: SparkSession, text: str, results_dir: str | None = None) -> SqlRun:
     """Run caller-supplied SQL over the registered tables.
 
     The result is written once to ``results_dir`` when given (and read back
     from there), so counting it does not run the query twice. The report
-    gives the status, the row count, the bytes of the files the query reads,
-    or the failure reason.
+    gives the status, the row count, the bytes its tasks read (only of the
+    columns they need), or the failure reason.
     """
+    group = f"sql-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "ad hoc SQL")
     try:
         df = spark.sql(text)
-        files = df.inputFiles()
-        scanned = 0
-        if files:
-            scanned = int(
-                spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] or 0
-            )
         if results_dir:
-            assert_replaceable(spark, results_dir)
-            df.write.mode("overwrite").parquet(results_dir)
-            df = spark.read.parquet(results_dir)
-        rows = df.count()
+            replace_folder(spark, results_dir, _named_apart(df).write.parquet)
+            scanned = _bytes_read(spark, group)
+            df = spark.read.parquet(results_dir).toDF(*df.columns)
+            rows = df.count()
+        else:
+            rows = df.count()
+            scanned = _bytes_read(spark, group)
         report = spark.createDataFrame([("succeeded", rows, scanned, None)], REPORT_SCHEMA)
         return SqlRun(df, report)
     except Exception as exc:  # reported to the caller, like a failed query state
-        reason = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
-        return SqlRun(None, spark.createDataFrame([("failed", None, None, reason)], REPORT_SCHEMA))
+        return SqlRun(None, spark.createDataFrame([("failed", None, None, reason(exc))], REPORT_SCHEMA))
+    finally:
+        for key in ("spark.jobGroup.id", "spark.job.description"):
+            spark.sparkContext.setLocalProperty(key, None)
+
+
+def _named_apart(df: DataFrame) -> DataFrame:
+    """Columns whose names repeat get their position added, as files need distinct names."""
+    names = [c.lower() for c in df.columns]
+    return df.toDF(*(c if names.count(c.lower()) == 1 else f"{c}_{i}" for i, c in enumerate(df.columns, 1)))
+
+
+def run_statements(spark: SparkSession, statements: dict[str, str], results_root: str) -> DataFrame:
+    """Run labelled SQL statements and return every row of every result, as text.
+
+    Columns: ``query_id``, ``column_names``, ``cells`` (same order, NULL stays NULL),
+    ``error`` and ``output_path``, where the result itself was written with its own
+    types. A result without rows gives one row with NULL cells; a failed
+    statement one with its reason, and the others still run.
+    """
+    parts = []
+    for label, text in statements.items():
+        path = f"{results_root.rstrip('/')}/{label}"
+        run = run_sql(spark, text, path)
+        report = run.report.first()
+        log.info("%s: %s, %s rows, %s bytes read", label, report.status, report.row_count, report.bytes_scanned)
+        if run.result is None:
+            parts.append(spark.createDataFrame([(label, None, None, report.error, None)], ROWS_SCHEMA))
+            continue
+        names = run.result.columns
+        cells = run.result.toDF(*(f"c{i}" for i in range(len(names))))
+        values = F.array(*(F.col(c).cast("string") for c in cells.columns))
+        if not report.row_count:
+            cells, values = spark.range(1), F.lit(None).cast("array<string>")
+        parts.append(
+            cells.select(
+                F.lit(label).alias("query_id"),
+                F.array(*map(F.lit, names)).alias("column_names"),
+                values.alias("cells"),
+                F.lit(None).cast("string").alias("error"),
+                F.lit(path).alias("output_path"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], ROWS_SCHEMA)

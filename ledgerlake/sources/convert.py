@@ -28,7 +28,8 @@ from pyspark.sql.types import (
 )
 
 from ledgerlake.sources.csv import read_csv
-from ledgerlake.sources.files import assert_replaceable, total_bytes
+from ledgerlake.sources.errors import reason
+from ledgerlake.sources.files import replace_folder, total_bytes
 from ledgerlake.tables import MARKETPLACE_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -85,10 +86,9 @@ def sniff_line_separator(spark: SparkSession, path: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Write Snappy Parquet to ``<root>/tables/<name>``, replacing an earlier run."""
+    """Write Snappy Parquet to ``<root>/tables/<name>``; an earlier run is replaced on success."""
     out = f"{root.rstrip('/')}/tables/{name}"
-    assert_replaceable(df.sparkSession, out)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(out)
+    replace_folder(df.sparkSession, out, df.write.option("compression", "snappy").parquet)
     return out
 
 
@@ -133,7 +133,7 @@ def convert_table(
         for c, (n, pct) in result.null_profile.items():
             log.info("%s.%s: %d NULL values (%.1f%%)", table, c, n, pct)
     except Exception as exc:  # report, never raise: the run goes on with other files
-        result.error = f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+        result.error = reason(exc)
     return result
 
 

@@ -67,13 +67,33 @@ def read_csv(
     return df
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV that any CSV reader takes back as it was.
+
+    Quotes are doubled, blanks kept and times written to the microsecond. NULL is
+    an empty field and an empty string ``""``.
+    """
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Load a headed sales-line CSV into the staging types by field position.
 
     The header line is skipped whatever its names; exactly the empty string
     becomes NULL and nothing is trimmed. A malformed record fails the load.
     """
-    return read_csv(spark, path, STAGING_SCHEMA, multi_line=multi_line)
+    return read_csv(
+        spark, path, STAGING_SCHEMA, multi_line=multi_line, line_sep="\n" if multi_line else None
+    )
 
 
 def split_malformed(

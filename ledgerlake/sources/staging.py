@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlake.sources.csv import split_malformed
-from ledgerlake.sources.files import assert_replaceable, exists
+from ledgerlake.sources.csv import TIMESTAMP_FORMAT, split_malformed, write_csv
+from ledgerlake.sources.files import exists, replace_folder
 from ledgerlake.tables import STAGING_COLUMNS, STAGING_SCHEMA
 
 SNAPSHOT_COLUMN = "snapshot_ts"
@@ -23,8 +23,7 @@ SNAPSHOT_COLUMN = "snapshot_ts"
 
 def create_staging_table(spark: SparkSession, path: str, schema: StructType = STAGING_SCHEMA) -> None:
     """An empty staging table with the declared schema."""
-    assert_replaceable(spark, path)
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    replace_folder(spark, path, spark.createDataFrame([], schema).write.parquet)
 
 
 def has_rows(df: DataFrame) -> bool:
@@ -79,8 +78,6 @@ def snapshot_table(df: DataFrame, root: str, at: dt.datetime) -> str:
     (over)written. Returns the label.
     """
     label = snapshot_label(at)
-    current = f"{root.rstrip('/')}/current"
-    assert_replaceable(df.sparkSession, current)
     (
         df.withColumn(SNAPSHOT_COLUMN, F.lit(label))
         .write.mode("overwrite")
@@ -88,7 +85,7 @@ def snapshot_table(df: DataFrame, root: str, at: dt.datetime) -> str:
         .partitionBy(SNAPSHOT_COLUMN)
         .parquet(f"{root.rstrip('/')}/snapshots")
     )
-    df.write.mode("overwrite").parquet(current)
+    replace_folder(df.sparkSession, f"{root.rstrip('/')}/current", df.write.parquet)
     return label
 
 
@@ -105,18 +102,10 @@ def export_result(df: DataFrame, root: str, name: str) -> str:
     """Write a result as headed CSV under ``<root>/<name>/``, replacing an earlier export.
 
     NULL is written as an empty field and an empty string as ``""``, so the
-    two stay apart when read back.
+    two stay apart when read back. A failed export leaves the earlier one.
     """
     path = f"{root.rstrip('/')}/{name}"
-    assert_replaceable(df.sparkSession, path)
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    replace_folder(df.sparkSession, path, lambda fresh: write_csv(df, fresh))
     return path
 
 
@@ -130,6 +119,10 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

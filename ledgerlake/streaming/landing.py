@@ -13,27 +13,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ledgerlake.sources.csv import TIMESTAMP_FORMAT
 from ledgerlake.sources.convert import MULTI_LINE_TABLES
 from ledgerlake.tables import MARKETPLACE_SCHEMAS
 
 
-def landing_stream(
-    spark: SparkSession, landing: str, table: str, schema: StructType, line_sep: str = "\r\n"
-) -> DataFrame:
-    """A stream of the rows of ``<table>_*.csv`` files arriving in ``landing``."""
+RAW = "raw_record"
+
+
+def landing_stream(spark: SparkSession, landing: str, table: str, schema: StructType) -> DataFrame:
+    """A stream of the records of ``<table>_*.csv`` files arriving in ``landing``.
+
+    Every field is read as text and ``raw_record`` is set where the number of fields
+    is wrong. Lines may end in LF or CRLF, whatever each file uses; a line break
+    inside quotes stays as it is.
+    """
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields] + [StructField(RAW, StringType())])
     reader = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(text)
         .option("header", True)
         .option("escape", '"')
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RAW)
+        .option("columnPruning", False)
         .option("maxFilesPerTrigger", 16)
     )
-    if table in MULTI_LINE_TABLES:
-        reader = reader.option("multiLine", True).option("lineSep", line_sep)
-    rows = reader.csv(f"{landing.rstrip('/')}/{table}_*.csv")
-    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-    return rows.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in text})
+    if table not in MULTI_LINE_TABLES:
+        return reader.csv(f"{landing.rstrip('/')}/{table}_*.csv")
+    # Records end at LF; a CR before it then belongs to no field.
+    rows = reader.option("multiLine", True).option("lineSep", "\n").csv(f"{landing.rstrip('/')}/{table}_*.csv")
+    last = schema.fields[-1].name
+    return rows.withColumn(last, F.regexp_replace(last, "\r$", ""))
+
+
+def split_records(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Typed rows, and the records with a wrong number of fields or a value of the wrong type."""
+    blank = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields}
+    typed = {f.name: blank[f.name].try_cast(f.dataType) for f in schema.fields}
+    malformed = F.col(RAW).isNotNull()
+    for name, value in typed.items():
+        malformed |= blank[name].isNotNull() & value.isNull()
+    good = records.where(~malformed).select(*(value.alias(name) for name, value in typed.items()))
+    return good, records.where(malformed)
 
 
 def convert_landing(
@@ -44,18 +64,19 @@ def convert_landing(
     tables: dict[str, StructType] = MARKETPLACE_SCHEMAS,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Convert arriving files per table. Without ``every`` each stream processes
+    """Convert arriving files per table: rows go to ``tables/<table>``, malformed records as
+    text to ``quarantine/<table>`` (a stream of its own over the same files). Without ``every`` each stream processes
     what has arrived and stops (rerun later to pick up new files); with it
     (such as "5 minutes") the streams keep running and are returned."""
     queries = []
     for table, schema in tables.items():
-        writer = (
-            landing_stream(spark, landing, table, schema)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{table}")
-        )
+        good, malformed = split_records(landing_stream(spark, landing, table, schema), schema)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries.append(writer.trigger(**trigger).start(f"{out_root.rstrip('/')}/tables/{table}"))
+        for rows, progress, folder in ((good, table, "tables"), (malformed, f"{table}_quarantine", "quarantine")):
+            writer = rows.writeStream.format("parquet").option(
+                "checkpointLocation", f"{checkpoints.rstrip('/')}/{progress}"
+            )
+            queries.append(writer.trigger(**trigger).start(f"{out_root.rstrip('/')}/{folder}/{table}"))
     if not every:
         for q in queries:
             q.awaitTermination()
