@@ -87,10 +87,11 @@ def null_keys(sales: DataFrame) -> DataFrame:
 
 def orphan_facts(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact rows whose customer is absent from the customer dimension (NULL counts)."""
-    orphans = fact.select("customer_id").join(
-        customers.select("customer_id"), "customer_id", "left_anti"
-    )
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_count")).withColumn(
+    # One row per customer goes into the join, however many facts it has.
+    counted = fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows"))
+    orphans = counted.join(customers.select("customer_id"), "customer_id", "left_anti")
+    total = F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+    return orphans.agg(total.alias("orphan_count")).withColumn(
         "passed", F.col("orphan_count") == 0
     )
 
@@ -152,9 +153,11 @@ def foreign_key_violations(
     parent_table: str, parent: DataFrame, parent_column: str,
 ) -> DataFrame:
     """Child rows with a non-NULL key matching no parent row (NULL keys are allowed)."""
-    keys = child.select(F.col(child_column).alias("k")).where(F.col("k").isNotNull())
-    missing = keys.join(parent.select(F.col(parent_column).alias("k")), "k", "left_anti")
-    return missing.agg(F.count(F.lit(1)).alias("violations")).select(
+    keys = child.groupBy(F.col(child_column).alias("k")).agg(F.count(F.lit(1)).alias("rows"))
+    missing = keys.where(F.col("k").isNotNull()).join(
+        parent.select(F.col(parent_column).alias("k")), "k", "left_anti"
+    )
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(child_table).alias("child_table"),
         F.lit(child_column).alias("child_column"),
         F.lit(parent_table).alias("parent_table"),

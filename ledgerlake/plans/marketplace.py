@@ -572,13 +572,16 @@ def seller_state_delivery_distance(t: Marketplace) -> DataFrame:
         (F.col("order_status") == "delivered") & F.col(delivered).isNotNull()
         & F.col(estimate).isNotNull()
     ).select("order_id", "customer_id", (F.col(delivered) > F.col(estimate)).alias("late"))
+    # Points are attached to sellers and customers first, so the far more numerous
+    # shipments are never shuffled by zip prefix, where a large city is one key.
+    sellers = t.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix").join(
+        seller_pt, "seller_zip_code_prefix")
+    customers = t.customers.select("customer_id", "customer_zip_code_prefix").join(
+        customer_pt, "customer_zip_code_prefix")
     shipments = (
         t.order_items.select("order_id", "seller_id").distinct()
-        .join(t.sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"), "seller_id")
-        .join(seller_pt, "seller_zip_code_prefix")
-        .join(orders, "order_id")
-        .join(t.customers.select("customer_id", "customer_zip_code_prefix"), "customer_id")
-        .join(customer_pt, "customer_zip_code_prefix")
+        .join(sellers, "seller_id")
+        .join(orders.join(customers, "customer_id"), "order_id")
     )
     distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     per_state = shipments.groupBy("seller_state").agg(

@@ -248,7 +248,8 @@ def customer_segmentation(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
     back from the last sale in the data; ``frequency`` distinct invoices;
     ``monetary`` net spend. Each measure is scored 1-3 against its tertiles
     (approximate percentiles, one small aggregate) and the scores map to
-    segments: Champions, Loyal, New, At Risk, Hibernating, Potential.
+    segments: Champions, Loyal, New, At Risk, Big Spender,
+    Hibernating, Potential.
     """
     per_customer = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
@@ -280,6 +281,7 @@ def customer_segmentation(sales: DataFrame, accuracy: int = 10000) -> DataFrame:
         .when(f == 3, "Loyal")
         .when((r == 3) & (f == 1), "New")
         .when((r == 1) & (f >= 2), "At Risk")
+        .when(F.col("m_score") == 3, "Big Spender")
         .when((r == 1) & (f == 1), "Hibernating")
         .otherwise("Potential")
     )
@@ -334,91 +336,38 @@ def monthly_customer_cohorts(sales: DataFrame) -> DataFrame:
 # Entry points over a folder of tables
 # --------------------------------------------------------------------------
 
-def daily_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    """Daily revenue over the raw sales lines under ``root``."""
-    return daily_revenue(read_sales(spark, root))
+def _job(query):
+    """The query over the raw sales lines of a folder of tables."""
 
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return query(read_sales(spark, root))
 
-def customer_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Customer summary over the raw sales lines under ``root``."""
-    return customer_summary(read_sales(spark, root))
-
-
-def product_performance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Product performance over the raw sales lines under ``root``."""
-    return product_performance(read_sales(spark, root))
-
-
-def returns_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    """Returns analysis over the raw sales lines under ``root``."""
-    return returns_analysis(read_sales(spark, root))
-
-
-def regional_performance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Regional performance over the raw sales lines under ``root``."""
-    return regional_performance(read_sales(spark, root))
-
-
-def monthly_regional_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly regional sales over the raw sales lines under ``root``."""
-    return monthly_regional_sales(read_sales(spark, root))
-
-
-def sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Sales summary over the raw sales lines under ``root``."""
-    return sales_summary(read_sales(spark, root))
-
-
-def top_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    """Top customers over the raw sales lines under ``root``."""
-    return top_customers(read_sales(spark, root))
-
-
-def top_regions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Top regions over the raw sales lines under ``root``."""
-    return top_regions(read_sales(spark, root))
-
-
-def top_refunds_job(spark: SparkSession, root: str) -> DataFrame:
-    """Top refunds over the raw sales lines under ``root``."""
-    return top_refunds(read_sales(spark, root))
+    run.__name__ = run.__qualname__ = f"{query.__name__}_job"
+    run.__doc__ = query.__doc__
+    return run
 
 
+daily_revenue_job = _job(daily_revenue)
+customer_summary_job = _job(customer_summary)
+product_performance_job = _job(product_performance)
+returns_analysis_job = _job(returns_analysis)
+regional_performance_job = _job(regional_performance)
+monthly_regional_sales_job = _job(monthly_regional_sales)
+sales_summary_job = _job(sales_summary)
+top_customers_job = _job(top_customers)
+top_regions_job = _job(top_regions)
+top_refunds_job = _job(top_refunds)
 def top_refunds_by_magnitude_job(spark: SparkSession, root: str) -> DataFrame:
     """Top refunds by magnitude over the raw sales lines under ``root``."""
     return top_refunds(read_sales(spark, root), by_magnitude=True)
 
 
-def daily_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    """Daily trend over the raw sales lines under ``root``."""
-    return daily_trend(read_sales(spark, root))
-
-
-def return_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    """Return rates over the raw sales lines under ``root``."""
-    return return_rates(read_sales(spark, root))
-
-
-def approx_daily_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    """Approx daily customers over the raw sales lines under ``root``."""
-    return approx_daily_customers(read_sales(spark, root))
-
-
-def approx_regional_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Approx regional distinct counts over the raw sales lines under ``root``."""
-    return approx_regional_distinct_counts(read_sales(spark, root))
-
-
-def customer_segmentation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Customer segmentation over the raw sales lines under ``root``."""
-    return customer_segmentation(read_sales(spark, root))
-
-
-def monthly_customer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly customer cohorts over the raw sales lines under ``root``."""
-    return monthly_customer_cohorts(read_sales(spark, root))
-
-
+daily_trend_job = _job(daily_trend)
+return_rates_job = _job(return_rates)
+approx_daily_customers_job = _job(approx_daily_customers)
+approx_regional_distinct_counts_job = _job(approx_regional_distinct_counts)
+customer_segmentation_job = _job(customer_segmentation)
+monthly_customer_cohorts_job = _job(monthly_customer_cohorts)
 # --------------------------------------------------------------------------
 # Expected results stated as SQL (DuckDB dialect), for the exact queries
 # --------------------------------------------------------------------------

@@ -35,6 +35,7 @@ from ledgerlake.operators.cleaning import clean_sales, drop_keyless, flag_return
 from ledgerlake.sources.catalog import drop_definition
 from ledgerlake.sources.csv import read_sales_csv
 from ledgerlake.sources.errors import reason
+from ledgerlake.sources.files import exists
 from ledgerlake.tables import (
     ALL_SCHEMAS,
     MARKETPLACE_TABLES,
@@ -387,7 +388,7 @@ def build_warehouse(
     ``clean=False`` keeps the raw signs: the cleaned layer is then a copy of
     staging without keyless lines, so returns stay negative in the fact.
     ``multi_line=True`` reads files whose quoted text may hold line breaks.
-    The reason of a failed step is logged.
+    Every run is added to the log that ``run_log`` reads, with the reason of a failed step.
     """
     wh = Warehouse(spark, root)
     wh.create_namespaces()
@@ -423,18 +424,36 @@ def build_warehouse(
                         check=lambda written: quality.assert_gapless(written, "sales_id", 1))
         return saved.count()
 
-    statuses, failed = [], False
+    entries, failed = [], False
     for step, run in zip(BUILD_STEPS, (ingest, cleaning, dimensions, fact)):
-        if failed:
-            statuses.append((step, "skipped", None))
-            continue
-        try:
-            statuses.append((step, "success", int(run())))
-        except Exception as exc:  # the step's failure is the reported status
-            log.error("%s failed: %s", step, reason(exc))
-            statuses.append((step, "failed", None))
-            failed = True
-    return spark.createDataFrame(statuses, BUILD_STATUS_SCHEMA)
+        status, records, error = "skipped", None, None
+        if not failed:
+            try:
+                status, records = "success", int(run())
+            except Exception as exc:  # the step's failure is the reported status
+                status, error, failed = "failed", reason(exc), True
+                log.error("%s failed: %s", step, error)
+        entries.append((step, status, records, error, dt.datetime.now(dt.timezone.utc)))
+    _append_log(spark, f"{wh.root}/run_log", entries)
+    return spark.createDataFrame([e[:3] for e in entries], BUILD_STATUS_SCHEMA)
+
+
+RUN_LOG_SCHEMA = "run_number int, step string, status string, records long, error string, logged_at timestamp"
+
+
+def _append_log(spark: SparkSession, path: str, entries: list[tuple]) -> None:
+    """Add a run to the log under the next number; earlier runs stay as they are."""
+    earlier = run_log(spark, path.rpartition("/")[0]).agg(F.max("run_number")).first()[0] or 0
+    rows = [(earlier + 1, *entry) for entry in entries]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every step of every build of the warehouse under ``root``, with the reason of a failure."""
+    path = f"{root.rstrip('/')}/run_log"
+    if not exists(spark, path):
+        return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
 
 
 # --------------------------------------------------------------------------
@@ -504,12 +523,24 @@ def reconcile_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.assert_reconciled(counts)
 
 
+def _written_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The star built once and read back, so that checks never return to the raw lines."""
+    folder = fresh_dir(spark, "star")
+
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    tables = Star.from_raw(read_sales(spark, root)).tables()
+    return {name: written(name, rows) for name, rows in tables.items()}
+
+
 def star_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return star_key_violations(Star.from_raw(read_sales(spark, root)).tables())
+    return star_key_violations(_written_star(spark, root))
 
 
 def star_foreign_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return star_foreign_key_violations(Star.from_raw(read_sales(spark, root), with_ids=False).tables())
+    return star_foreign_key_violations(_written_star(spark, root))
 
 
 def staging_type_violations_job(spark: SparkSession, root: str) -> DataFrame:

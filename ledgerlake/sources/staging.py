@@ -9,6 +9,7 @@ so reading one back prunes to its partition.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from ledgerlake.tables import STAGING_COLUMNS, STAGING_SCHEMA
 
 SNAPSHOT_COLUMN = "snapshot_ts"
 
+log = logging.getLogger(__name__)
+
 
 def create_staging_table(spark: SparkSession, path: str, schema: StructType = STAGING_SCHEMA) -> None:
     """An empty staging table with the declared schema."""
@@ -151,4 +154,5 @@ def load_with_quarantine(
     )
     counts = {"good": 0, "bad": 0}
     counts.update(dict(records.groupBy("status").count().collect()))
+    log.info("%s: %d good and %d bad records", path, counts["good"], counts["bad"])
     return records, counts

@@ -29,7 +29,7 @@ def start(writer: DataStreamWriter, every: str | None, path: str | None = None):
     return query
 
 
-def sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
     """Sales lines from Parquet files arriving in ``landing``, oldest file first."""
     return (
         spark.readStream.schema(STAGING_SCHEMA)
@@ -83,12 +83,12 @@ def run_daily_revenue(
     lines = sales_stream(spark, landing)
     root = out.rstrip("/")
     queries = []
-    for name, updates in (("revenue", daily_revenue_updates(lines)),
-                          ("distinct", daily_distinct_updates(lines))):
+    for name, updates, keys in (("revenue", daily_revenue_updates(lines), ["sale_date"]),
+                                ("distinct", daily_distinct_updates(lines), ["sale_date", "kind"])):
         writer = (
             updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{root}/_checkpoints/{name}")
-            .foreachBatch(changelog_writer(f"{root}/{name}"))
+            .foreachBatch(changelog_writer(f"{root}/{name}", keys))
         )
         queries.append(start(writer, every))
     return queries
@@ -116,7 +116,7 @@ def daily_revenue_result(spark: SparkSession, out: str) -> DataFrame:
 # Orders
 # --------------------------------------------------------------------------
 
-def orders_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def orders_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
     return (
         spark.readStream.schema(MARKETPLACE_SCHEMAS["mk_orders"])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -135,7 +135,7 @@ def run_daily_orders(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_checkpoints/orders")
-        .foreachBatch(changelog_writer(f"{root}/orders"))
+        .foreachBatch(changelog_writer(f"{root}/orders", ["purchase_date", "order_status"]))
     )
     return start(writer, every)
 

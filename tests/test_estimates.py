@@ -69,6 +69,7 @@ def test_segmentation_measures_match_brute_force(spark, request, folder):
                     "Loyal" if r.f_score == 3 else
                     "New" if r.r_score == 3 and r.f_score == 1 else
                     "At Risk" if r.r_score == 1 and r.f_score >= 2 else
+                    "Big Spender" if r.m_score == 3 else
                     "Hibernating" if r.r_score == 1 and r.f_score == 1 else "Potential")
         assert r.segment == expected
 

@@ -112,3 +112,16 @@ def test_running_stream_picks_up_new_files(spark):
         query.stop()
     _same(spark.read.schema(STAGING_SCHEMA).parquet(target),
           spark.createDataFrame(FIRST + SECOND, STAGING_SCHEMA))
+
+
+def test_changelog_reads_the_same_after_compaction(spark):
+    from ledgerlake.sources.files import child_folders
+    from ledgerlake.streaming.changelog import changelog_writer, current_rows
+
+    path = tempfile.mkdtemp(prefix="ledgerlake-stream-") + "/log"
+    write = changelog_writer(path, ["k"], compact_every=3)
+    for batch in (0, 1, 2, 3, 4, 5, 6, 6, 7):  # batch 6 is replayed
+        write(spark.createDataFrame([(batch % 4, batch), (9, batch)], "k long, v long"), batch)
+    got = {r.k: r.v for r in current_rows(spark, path, ["k"]).collect()}
+    assert got == {0: 4, 1: 5, 2: 6, 3: 7, 9: 7}
+    assert [f.partition("=")[2] for f in child_folders(spark, f"{path}_snapshots")] == ["000000000003", "000000000006"]
