@@ -926,42 +926,6 @@ SELECT status, COUNT(*) AS orders, {_pct_sql('COUNT(*)', '(SELECT COUNT(*) FROM
 FROM d GROUP BY status
 """
 
-STATE_REVENUE_SQL = f"""
-SELECT c.customer_state, COUNT(DISTINCT o.order_id) AS total_orders,
-       {_money_sum_sql('p.payment_value')} AS total_revenue,
-       {_money_mean_sql('p.payment_value')} AS avg_order_value
-FROM mk_customers c JOIN mk_orders o ON c.customer_id = o.customer_id
-JOIN mk_order_payments p ON o.order_id = p.order_id
-WHERE o.order_status = 'delivered'
-GROUP BY c.customer_state ORDER BY total_revenue DESC NULLS LAST, customer_state NULLS FIRST
-LIMIT 10
-"""
-
-SELLER_STATE_VOLUME_SQL = """
-SELECT s.seller_state, COUNT(DISTINCT s.seller_id) AS seller_count, COUNT(*) AS items_sold
-FROM mk_sellers s JOIN mk_order_items i ON s.seller_id = i.seller_id
-GROUP BY s.seller_state ORDER BY items_sold DESC, seller_state NULLS FIRST LIMIT 10
-"""
-
-SELLER_STATE_REVENUE_SQL = f"""
-SELECT s.seller_state, COUNT(DISTINCT s.seller_id) AS seller_count,
-       COUNT(DISTINCT i.order_id) AS total_orders, {_money_sum_sql('i.price')} AS total_revenue
-FROM mk_sellers s JOIN mk_order_items i ON s.seller_id = i.seller_id
-GROUP BY s.seller_state ORDER BY total_revenue DESC NULLS LAST, seller_state NULLS FIRST
-LIMIT 10
-"""
-
-SELLER_RANKING_SQL = f"""
-SELECT s.seller_id, s.seller_state, s.seller_city, COUNT(DISTINCT i.order_id) AS total_orders,
-       COUNT(i.order_item_id) AS items_sold, {_money_sum_sql('i.price')} AS total_revenue,
-       {_money_mean_sql('i.price')} AS avg_item_price
-FROM mk_sellers s JOIN mk_order_items i ON s.seller_id = i.seller_id
-GROUP BY s.seller_id, s.seller_state, s.seller_city
-ORDER BY total_revenue DESC NULLS LAST, seller_id NULLS FIRST, seller_state NULLS FIRST,
-         seller_city NULLS FIRST
-LIMIT 20
-"""
-
 _BUCKET_SQL = """CASE WHEN n = 1 THEN '1 order (New)' WHEN n = 2 THEN '2 orders (Returning)'
                  WHEN n >= 3 THEN '3+ orders (Loyal)' END"""
 

@@ -24,10 +24,6 @@ CASES = [
     (mk.review_sentiment_job, mk.REVIEW_SENTIMENT_SQL, True),
     (mk.delivery_performance_job, mk.DELIVERY_PERFORMANCE_SQL, False),
     (mk.delivery_performance_all_job, mk.DELIVERY_PERFORMANCE_ALL_SQL, False),
-    (mk.state_revenue_job, mk.STATE_REVENUE_SQL, True),
-    (mk.seller_state_volume_job, mk.SELLER_STATE_VOLUME_SQL, True),
-    (mk.seller_state_revenue_job, mk.SELLER_STATE_REVENUE_SQL, True),
-    (mk.seller_ranking_job, mk.SELLER_RANKING_SQL, True),
     (mk.customer_retention_job, mk.CUSTOMER_RETENTION_SQL, True),
     (mk.customer_retention_by_person_job, mk.CUSTOMER_RETENTION_BY_PERSON_SQL, True),
     (mk.seller_delivery_performance_job, mk.SELLER_DELIVERY_PERFORMANCE_SQL, True),

@@ -136,3 +136,32 @@ def test_repeat_purchase_interval_pools_gaps(spark):
     got = [tuple(r) for r in mk.repeat_purchase_interval(t).collect()]
     # u1: gaps 3 and 6 days; u2: one gap of 1.5 days; both counted in SP (their latest order).
     assert got == [("SP", 2, 5, 3.5)]
+
+
+def test_revenue_by_state_and_seller(spark):
+    """Customers a, b (SP) and c (RJ); sellers s1, s2 (SP) and s3 (MG, no sales)."""
+    when = _ts(2024, 1, 1)
+    orders = [("o1", "a", "delivered"), ("o2", "b", "delivered"), ("o3", "c", "delivered"), ("o4", "c", "shipped")]
+    t = Marketplace.from_frames(
+        spark,
+        orders=_frame(spark, "mk_orders", [(*o, when, None, None, None, None) for o in orders]),
+        customers=_frame(spark, "mk_customers", [(c, c, "0", "x", s) for c, s in (("a", "SP"), ("b", "SP"), ("c", "RJ"))]),
+        order_payments=_frame(spark, "mk_order_payments", [
+            ("o1", 1, "voucher", 1, 10.0), ("o1", 2, "voucher", 1, 5.01), ("o2", 1, "boleto", 1, 20.0),
+            ("o3", 1, "boleto", 1, 50.0), ("o4", 1, "boleto", 1, 900.0),
+        ]),
+        sellers=_frame(spark, "mk_sellers", [("s1", "0", "x", "SP"), ("s2", "0", None, "SP"), ("s3", "0", "y", "MG")]),
+        order_items=_frame(spark, "mk_order_items", [
+            ("o1", 1, "p", "s1", when, 3.0, 9.0), ("o1", 2, "p", "s1", when, 4.0, 9.0),
+            ("o2", 1, "p", "s2", when, 10.0, 9.0), ("o4", 1, "p", "s1", when, 1.0, 9.0), ("o4", 2, "p", "gone", when, 99.0, 9.0),
+        ]),
+    )
+    # SP: 35.01 over three payments; the order that was only shipped does not count.
+    assert [tuple(r) for r in mk.state_revenue(t).collect()] == [("RJ", 1, 50.0, 50.0), ("SP", 2, 35.01, 11.67)]
+    assert [tuple(r) for r in mk.seller_ranking(t).collect()] == [
+        ("s2", "SP", None, 1, 1, 10.0, 10.0),
+        ("s1", "SP", "x", 2, 3, 8.0, 2.67),
+    ]
+    by_state = mk.seller_state_revenue(t).first().asDict()
+    assert by_state["seller_state"] == "SP" and 18.0 in by_state.values()
+    assert mk.seller_state_volume(t).first()["seller_state"] == "SP"
