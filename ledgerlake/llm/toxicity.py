@@ -68,7 +68,7 @@ class ToxicityModel:
     toxic: int = 0
     clean: float = 0.0
     coefficients: np.ndarray = field(
-        default_factory=lambda: np.array([-4.0, *prior_weights(), 0.5])
+        default_factory=lambda: np.array([-4.0, *prior_weights(), 0.5, 0.5])
     )
 
     def __post_init__(self) -> None:
@@ -95,16 +95,19 @@ class ToxicityModel:
         return weight
 
     def features(self, text: str | None, own: tuple[float, float] = (0, 0)) -> np.ndarray:
-        """One, the summed weight of each reading's clauses, and the strongest weight."""
-        out = np.zeros(READINGS + 2)
+        """One, the summed weight of each reading's clauses, the strongest weight and the
+        weight of all matches for every hundred words."""
+        out = np.zeros(READINGS + 3)
         out[0] = 1
         lower = (text or "").lower()
         weights = {w: self.word_weight(w, own) for w in set(_WORD.findall(lower))}
         strong = {w: x for w, x in weights.items() if x >= LEAST_WEIGHT}
         if not strong:
             return out
+        length = 0
         for clause in _CLAUSES.split(lower):
             words = _WORD.findall(clause)
+            length += len(words)
             if strong.keys().isdisjoint(words):
                 continue
             symbols = [
@@ -113,8 +116,9 @@ class ToxicityModel:
             ]
             if match := read_clause(symbols, [strong.get(w, 0.0) for w in words]):
                 out[1 + match[0]] += match[1]
-        out[1:-1] = np.log1p(out[1:-1])
-        out[-1] = max(strong.values())
+        out[-1] = np.log1p(100 * out[1:-2].sum() / length)
+        out[1:-2] = np.log1p(out[1:-2])
+        out[-2] = max(strong.values())
         return out
 
     def score(self, text: str | None) -> float:
