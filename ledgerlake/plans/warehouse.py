@@ -523,7 +523,7 @@ def reconcile_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.assert_reconciled(counts)
 
 
-def _written_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _written_star(spark: SparkSession, root: str, with_ids: bool) -> dict[str, DataFrame]:
     """The star built once and read back, so that checks never return to the raw lines."""
     folder = fresh_dir(spark, "star")
 
@@ -531,16 +531,18 @@ def _written_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    tables = Star.from_raw(read_sales(spark, root)).tables()
-    return {name: written(name, rows) for name, rows in tables.items()}
+    tables = Star.from_raw(read_sales(spark, root), with_ids=with_ids).tables()
+    # Independent jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return dict(zip(tables, pool.map(written, tables, tables.values()), strict=True))
 
 
 def star_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return star_key_violations(_written_star(spark, root))
+    return star_key_violations(_written_star(spark, root, with_ids=True))
 
 
 def star_foreign_key_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return star_foreign_key_violations(_written_star(spark, root))
+    return star_foreign_key_violations(_written_star(spark, root, with_ids=False))
 
 
 def staging_type_violations_job(spark: SparkSession, root: str) -> DataFrame:
