@@ -1,8 +1,8 @@
 """Toxicity scores from clauses matched by a weighted finite-state grammar.
 
-Labelled documents teach two things. A lexicon: words, and beginnings of words,
-that toxic texts hold far more often than clean ones; each weighs as much as the
-evidence for it. And how much each reading of a match counts: plain, aimed at
+Labelled documents teach two things. A lexicon: words, and beginnings that several
+words share, which toxic texts hold more often than chance explains; each weighs as
+much as the evidence for it. And how much each reading of a match counts: plain, aimed at
 someone, negated or reported (`toxicity_grammar`). Labels, language and source
 never enter a score, only the text does.
 
@@ -43,6 +43,8 @@ STEMS = range(3, 9)
 CAUTION = 5.0
 #: Least weight (in log odds over the average) of a word that counts as an insult.
 LEAST_WEIGHT = 1.5
+#: Least likelihood ratio of an entry, times the logarithm of how many there are.
+SURPRISE = 1.5
 #: Weight of a listed insult or threat before any label speaks for it.
 LISTED_WEIGHT = 2.0
 
@@ -79,6 +81,12 @@ class ToxicityModel:
         share = (toxic + CAUTION * rate) / (toxic + clean + CAUTION)
         return math.log(share / (1 - share)) - math.log(rate / (1 - rate))
 
+    def surprise(self, toxic: float, clean: float) -> float:
+        """How badly the average toxicity explains an entry's texts (likelihood ratio)."""
+        rate, texts = self.toxic / (self.toxic + self.clean), toxic + clean
+        parts = ((toxic, rate * texts), (clean, (1 - rate) * texts))
+        return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
+
     def word_weight(self, word: str, own: tuple[float, float] = (0, 0)) -> float:
         """The strongest entry of a word; ``own`` takes a sample text's own count out."""
         if own == (0, 0) and word in self._known:
@@ -164,6 +172,24 @@ def _entry_counts(known=None):
     return run
 
 
+def _shared_beginnings(counts: dict[str, tuple[int, float]]) -> dict[str, tuple[int, float]]:
+    """The counts, with each beginning's most frequent word taken out of the beginning's own.
+
+    What is left speaks for the beginning itself: ``worthless`` says nothing about ``work``.
+    """
+    leading: dict[str, tuple[int, float]] = {}
+    for word, count in counts.items():
+        if not word.endswith("*"):
+            for entry in _entries(word)[1:]:
+                leading[entry] = max(leading.get(entry, (0, 0.0)), count)
+    return {
+        entry: (toxic - leading[entry][0], max(0.0, clean - leading[entry][1]))
+        if entry in leading
+        else (toxic, clean)
+        for entry, (toxic, clean) in counts.items()
+    }
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit on labelled documents (``doc_id``, ``text``; ``doc_id``, ``toxic`` 0 or 1).
 
@@ -217,10 +243,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     clean_counts = {r[0]: r[1] for r in clean.groupBy("entry").agg(F.sum("n")).collect()}
     # Clean texts stand for all clean labels: one counts as many as it was drawn from.
     scale = rates[1] / rates[0]
-    model = ToxicityModel(
-        {e: (n, clean_counts.get(e, 0) * scale) for e, n in entries.items()}, seen[1], seen[0] * scale
-    )
-    model.counts = {e: c for e, c in model.counts.items() if model.entry_weight(*c) >= LEAST_WEIGHT}
+    counts = {e: (n, clean_counts.get(e, 0) * scale) for e, n in entries.items()}
+    model = ToxicityModel(_shared_beginnings(counts), seen[1], seen[0] * scale)
+    # Among many entries some look toxic by chance, so more entries ask for more evidence.
+    chance = SURPRISE * math.log(max(2, len(counts)))
+    model.counts = {
+        e: c
+        for e, c in model.counts.items()
+        if model.entry_weight(*c) >= LEAST_WEIGHT and model.surprise(*c) >= chance
+    }
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -90,3 +90,21 @@ def test_mix_reaches_a_target_entropy(spark):
     mixed = mixing.mix_sources(_sources(spark), entropy=1.0)
     weights = [r["weight"] for r in mixed.select("source", "weight").distinct().collect()]
     assert abs(-sum(w * math.log(w) for w in weights) - 1.0) < 1e-3
+
+
+def test_an_insult_says_nothing_about_words_that_begin_alike(spark):
+    # Made-up texts: one insult in the toxic ones, and filler that differs from text to text.
+    rows = [(i, f"you are worthless a{i} b{i} c{i}" if i % 5 == 0 else f"fine day a{i} b{i} c{i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
+    assert model.score("you are worthless") > 0.5
+    assert model.word_weight("work") == model.word_weight("world") == 0
+    assert model.score("This work is licensed under a public license.") < 0.1
+
+
+def test_a_beginning_that_toxic_words_share_covers_further_ones(spark):
+    # Made-up words with one beginning and many endings.
+    rows = [(i, f"x{i} y{i} grumpf{'abcdefgh'[i // 5 % 8]}o z{i}" if i % 5 == 0 else f"x{i} y{i} mild z{i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
+    assert model.score("he is a grumpfing") > 0.5 > model.score("he is a green thing")
