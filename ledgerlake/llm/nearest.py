@@ -7,8 +7,9 @@ leaves come out in order of promise. How many leaves a search visits is found by
 widening: test queries with known neighbours are searched with more and more
 leaves until their recall is reached.
 
-Members and queries of a leaf meet in blocks of bounded size, however many
-vectors share a leaf, and distances are exact for every pair compared.
+Members and queries of a leaf meet in blocks of bounded size. A crowded leaf, such
+as one of many equal vectors, spreads over as many groups of blocks as it needs.
+Distances are exact for every pair compared.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SAMPLE, BRANCHES, LEAF = 20_000, 8, 64
 TEST_QUERIES, RECALL = 200, 0.98
 #: Vectors in one block of members, and queries in one block of queries.
 MEMBERS, QUERIES = 2_000, 500
+#: Member blocks of a leaf that meet its queries together; further ones form groups of their own.
+TOGETHER = 32
 
 
 @dataclass
@@ -161,16 +164,18 @@ def _compare(k: int):
     return run
 
 
-def _packed(rows: DataFrame, size: int, name: str) -> DataFrame:
-    """Rows of each leaf in blocks of about ``size``: a leaf's count sets how many it has."""
-    counts = saved(rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")))
-    # One row per leaf of the tree, whose size the sample bounds.
+def _block_counts(rows: DataFrame, size: int) -> DataFrame:
+    """How many blocks of about ``size`` rows each leaf needs; the sample bounds the leaves."""
+    return saved(rows.groupBy("leaf").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")))
+
+
+def _packed(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    """The rows of each leaf in blocks, as many as ``counts`` says."""
     return (
         rows.join(F.broadcast(counts), "leaf")
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .groupBy("leaf", "block")
         .agg(F.collect_list(F.struct("id", "vector")).alias(name))
-        .drop("block")
     )
 
 
@@ -211,7 +216,8 @@ def nearest_neighbours(
                 yield batch
 
     indexed = saved(rows.mapInPandas(assigned, "id long, vector array<double>, query boolean, leaf long"))
-    members = _packed(indexed.select("leaf", "id", "vector"), MEMBERS, "members")
+    counts = _block_counts(indexed, MEMBERS)
+    members = _packed(indexed.select("leaf", "id", "vector"), counts, "members")
     asking = indexed.where("query").select("id", "vector")
     visits = _visits(members, asking, shared, k)
 
@@ -221,8 +227,12 @@ def nearest_neighbours(
             yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
 
     routed = saved(asking.mapInPandas(visited, "id long, vector array<double>, leaf long"))
-    blocks = _packed(routed, QUERIES, "queries")
-    pairs = members.join(blocks, "leaf").mapInPandas(_compare(k), _PAIRS)
+    blocks = _packed(routed, _block_counts(routed, QUERIES), "queries").drop("block")
+    groups = F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / TOGETHER).cast("int"))
+    asked = blocks.join(F.broadcast(counts), "leaf").select("leaf", "queries", F.explode(groups).alias("group"))
+    grouped = members.withColumn("group", F.floor(F.col("block") / TOGETHER).cast("int"))
+    met = grouped.join(asked, ["leaf", "group"]).select("leaf", "members", "queries")
+    pairs = met.mapInPandas(_compare(k), _PAIRS)
     return _top(pairs, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -12,7 +12,10 @@ from ledgerlake.llm.toxicity_grammar import GRAMMAR, INSULT, NEGATION, OTHER, RE
 from tests.conftest import data_dir
 
 
-def test_neighbours_reach_their_recall(spark):
+def test_neighbours_reach_their_recall(spark, monkeypatch):
+    # Small blocks, so that the equal vectors' leaf spreads over several groups.
+    monkeypatch.setattr(nearest, "MEMBERS", 50)
+    monkeypatch.setattr(nearest, "TOGETHER", 4)
     random = np.random.default_rng(5)
     centres = random.normal(size=(20, 16))
     matrix = centres[random.integers(0, 20, 4000)] + random.normal(size=(4000, 16)) * 0.3
