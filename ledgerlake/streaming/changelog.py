@@ -27,7 +27,8 @@ def changelog_writer(path: str, keys: list[str], compact_every: int = COMPACT_EV
 
     def write(updates: DataFrame, batch_id: int) -> None:
         if batch_id and batch_id % compact_every == 0:
-            compact(updates.sparkSession, path, keys, batch_id)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in updates.schema)
+            compact(updates.sparkSession, path, keys, columns, batch_id)
         (
             updates.withColumn(BATCH, F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -39,20 +40,23 @@ def changelog_writer(path: str, keys: list[str], compact_every: int = COMPACT_EV
     return write
 
 
-def compact(spark: SparkSession, path: str, keys: list[str], before: int) -> None:
+def compact(spark: SparkSession, path: str, keys: list[str], columns: str, before: int) -> None:
     """Write the latest row per key of all batches before ``before`` as a snapshot."""
-    rows = _latest(_log(spark, path).where(F.col(BATCH) < before), keys)
+    if not exists(spark, path):
+        return
+    rows = _latest(_log(spark, path, columns).where(F.col(BATCH) < before), keys)
     replace_folder(spark, f"{path}_snapshots/before={before:012d}", rows.write.parquet)
 
 
-def _log(spark: SparkSession, path: str) -> DataFrame:
+def _log(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """The newest snapshot and the batches that came after it."""
-    log, snapshots = spark.read.parquet(path), f"{path}_snapshots"
+    reader = spark.read.schema(f"{columns}, {BATCH} long")
+    log, snapshots = reader.parquet(path), f"{path}_snapshots"
     found = child_folders(spark, snapshots) if exists(spark, snapshots) else []
     if not found:
         return log
     since = int(found[-1].partition("=")[2])
-    return log.where(F.col(BATCH) >= since).unionByName(spark.read.parquet(f"{snapshots}/{found[-1]}"))
+    return log.where(F.col(BATCH) >= since).unionByName(reader.parquet(f"{snapshots}/{found[-1]}"))
 
 
 def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,6 +65,11 @@ def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, "_v.*")
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest row per key (a grouped max_by, no window)."""
-    return _latest(_log(spark, path), keys).drop(BATCH)
+def current_rows(spark: SparkSession, path: str, keys: list[str], columns: str) -> DataFrame:
+    """The latest row per key (a grouped max_by, no window).
+
+    ``columns`` declares the rows, so a stream that has not seen any gives an empty result.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return _latest(_log(spark, path, columns), keys).drop(BATCH)

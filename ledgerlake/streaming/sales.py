@@ -97,8 +97,8 @@ def run_daily_revenue(
 def daily_revenue_result(spark: SparkSession, out: str) -> DataFrame:
     """Current daily revenue, invoices and customers from the changelogs."""
     root = out.rstrip("/")
-    revenue = current_rows(spark, f"{root}/revenue", ["sale_date"])
-    distinct = current_rows(spark, f"{root}/distinct", ["sale_date", "kind"])
+    revenue = current_rows(spark, f"{root}/revenue", ["sale_date"], "sale_date date, daily_revenue decimal(31,2)")
+    distinct = current_rows(spark, f"{root}/distinct", ["sale_date", "kind"], "sale_date date, kind string, n long")
     counts = distinct.groupBy("sale_date").agg(
         F.sum(F.when(F.col("kind") == "orders", F.col("n"))).alias("daily_orders"),
         F.sum(F.when(F.col("kind") == "customers", F.col("n"))).alias("daily_customers"),
@@ -141,4 +141,7 @@ def run_daily_orders(
 
 
 def daily_orders_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, f"{out.rstrip('/')}/orders", ["purchase_date", "order_status"])
+    keys = ["purchase_date", "order_status"]
+    return current_rows(
+        spark, f"{out.rstrip('/')}/orders", keys, "purchase_date date, order_status string, orders long"
+    )

@@ -122,6 +122,15 @@ def test_changelog_reads_the_same_after_compaction(spark):
     write = changelog_writer(path, ["k"], compact_every=3)
     for batch in (0, 1, 2, 3, 4, 5, 6, 6, 7):  # batch 6 is replayed
         write(spark.createDataFrame([(batch % 4, batch), (9, batch)], "k long, v long"), batch)
-    got = {r.k: r.v for r in current_rows(spark, path, ["k"]).collect()}
+    got = {r.k: r.v for r in current_rows(spark, path, ["k"], "k long, v long").collect()}
     assert got == {0: 4, 1: 5, 2: 6, 3: 7, 9: 7}
     assert [f.partition("=")[2] for f in child_folders(spark, f"{path}_snapshots")] == ["000000000003", "000000000006"]
+
+
+def test_measures_are_empty_before_the_first_row(spark):
+    out = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    landing = f"{out}/landing"
+    assert streams.daily_orders_result(spark, out).count() == 0
+    spark.createDataFrame([], STAGING_SCHEMA).write.parquet(f"{landing}/d1")
+    streams.run_daily_revenue(spark, f"{landing}/*", out)
+    assert streams.daily_revenue_result(spark, out).count() == 0
