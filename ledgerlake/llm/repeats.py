@@ -9,7 +9,9 @@ are filed together. Consecutive strings under one gram form a snippet.
    documents use go on.
 2. Snippets of shared grams, each once per chunk with the smallest id that has it,
    meet by gram. Where they differ, the interval tree of their suffix array gives
-   all maximal repeats with all their occurrences (`repeat_tree`).
+   all maximal repeats with all their occurrences (`repeat_tree`). A gram with very
+   many snippets, such as a line that stands in many surroundings, would fill one
+   task: its strings are filed singly under their own hashes instead.
 3. Every chunk learns the smallest id behind each part of its snippets and cuts
    its documents.
 
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -41,6 +44,8 @@ CHUNK_BYTES, SLAB_BYTES = 8 << 20, 1 << 18
 HASH_BITS = 48
 #: Suffixes sorted at once.
 SUFFIXES = 200_000
+#: Snippets of one gram that are compared with each other, counted once per chunk.
+CROWD = 20_000
 
 NOBODY = np.iinfo(np.int64).max
 
@@ -57,11 +62,11 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
 
 
-def snippets(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gram hash, start and end of every snippet of the texts that lie end to end in ``raw``."""
+def snippets(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Gram hash, start, end and checksum of every snippet of the texts that lie end to end in ``raw``."""
     count = len(raw) - LENGTH + 1
     if count <= 0:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     rolled, width, factor = raw.astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
     eight = rolled
     while width < 16:
@@ -74,6 +79,7 @@ def snippets(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     hashed >>= np.uint64(64 - HASH_BITS)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashed)))
     lowest, width = hashed, 1
     while width * 2 <= SPREAD:
         lowest, width = np.minimum(lowest[:-width], lowest[width:]), width * 2
@@ -95,7 +101,8 @@ def snippets(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     end = np.minimum(start + SPREAD, np.repeat(stops + runs, pieces)) + LENGTH - 1
     # Smallest hashes crowd at the low end; an odd factor spreads them over all ranges.
     spread = lowest[start] * np.uint64(0x9E3779B97F4B) & np.uint64((1 << HASH_BITS) - 1)
-    return spread.astype(np.int64), start, end
+    checksum = sums[end - GRAM + 1] - sums[start]
+    return spread.astype(np.int64), start, end, checksum.view(np.int64)
 
 
 class Chunk:
@@ -114,17 +121,17 @@ class Chunk:
                 last += 1
             ends = np.cumsum([len(t) for t in self.texts[at:last]])
             raw = np.frombuffer(b"".join(self.texts[at:last]), np.uint8)
-            hashes, start, end = snippets(raw, ends)
+            hashes, start, end, checksum = snippets(raw, ends)
             document = np.searchsorted(ends, start, side="right")
             base = np.concatenate(([0], ends))[document]
-            found.append(np.stack((hashes, document + at, start - base, end - base)))
+            found.append(np.stack((hashes, document + at, start - base, end - base, checksum)))
             at = last
-        self.hash, self.document, self.start, self.end = (
-            np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.int64)
+        self.hash, self.document, self.start, self.end, self.checksum = (
+            np.concatenate(found, axis=1) if found else np.zeros((5, 0), np.int64)
         )
         order = np.argsort(self.hash, kind="stable")
         self.hash, self.document = self.hash[order], self.document[order]
-        self.start, self.end = self.start[order], self.end[order]
+        self.start, self.end, self.checksum = self.start[order], self.end[order], self.checksum[order]
 
     def grams(self) -> tuple[np.ndarray, np.ndarray]:
         """Distinct hashes, and whether two of the documents use each."""
@@ -134,11 +141,31 @@ class Chunk:
         last = np.append(first[1:], len(self.hash)) - 1
         return self.hash[first], self.document[first] != self.document[last]
 
-    def keep(self, shared: np.ndarray) -> None:
-        """Leave only snippets whose gram is marked in the order of ``grams``."""
-        kept = shared[np.cumsum(np.diff(self.hash, prepend=-1) != 0) - 1] if len(self.hash) else shared
-        self.hash, self.document = self.hash[kept], self.document[kept]
-        self.start, self.end = self.start[kept], self.end[kept]
+    def sizes(self) -> np.ndarray:
+        """Different snippets of each gram, in the order of ``grams``."""
+        gram = self._gram()
+        order = np.lexsort((self.checksum, gram))
+        gram, checksum = gram[order], self.checksum[order]
+        new = (np.diff(gram, prepend=-1) != 0) | (np.diff(checksum, prepend=0) != 0)
+        return np.bincount(gram[new])
+
+    def _gram(self) -> np.ndarray:
+        return np.cumsum(np.diff(self.hash, prepend=-1) != 0) - 1
+
+    def keep(self, shared: np.ndarray, crowded: np.ndarray) -> None:
+        """Leave only snippets whose gram is marked in the order of ``grams``; split the crowded ones."""
+        gram = self._gram()
+        kept, split = (shared & ~crowded)[gram], crowded[gram]
+        strings = self.end[split] - self.start[split] - LENGTH + 1
+        step = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        document, start = np.repeat(self.document[split], strings), np.repeat(self.start[split], strings) + step
+        places = zip(document.tolist(), start.tolist(), strict=True)
+        own = (blake2b(self.texts[d][s : s + LENGTH], digest_size=HASH_BITS // 8).digest() for d, s in places)
+        hashes = np.fromiter((int.from_bytes(h, "big") for h in own), np.int64, len(start))
+        self.hash = np.concatenate((self.hash[kept], hashes))
+        self.document = np.concatenate((self.document[kept], document))
+        self.start = np.concatenate((self.start[kept], start))
+        self.end = np.concatenate((self.end[kept], start + LENGTH))
 
     def distinct(self) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
         """Hash, text and smallest id of each distinct snippet, and each snippet's number."""
@@ -157,29 +184,31 @@ def _ranges(hashes: np.ndarray, count: int) -> list[tuple[int, slice]]:
     return [(i, slice(at[i], at[i + 1])) for i in range(count) if at[i] < at[i + 1]]
 
 
-_REPORT = "chunk long, range int, hashes binary, marks binary"
+_REPORT = "chunk long, range int, hashes binary, marks binary, sizes binary"
 _SNIPPETS = "chunk long, range int, hashes binary, lengths binary, texts binary, owners binary"
-#: Marks of shared grams, or the smallest ids behind snippets and behind parts of them.
+#: Marks of shared and of crowded grams, or the smallest ids behind snippets and behind parts of them.
 _ANSWER = (
-    "chunk long, range int, marks binary, owners binary, "
+    "chunk long, range int, marks binary, crowded binary, owners binary, "
     "snippet binary, part_start binary, part_end binary, part_owner binary"
 )
 
 
 def _report(count: int):
     def run(key: tuple, documents: pd.DataFrame) -> pd.DataFrame:
-        hashes, twice = Chunk(documents).grams()
+        chunk = Chunk(documents)
+        hashes, twice = chunk.grams()
+        sizes = chunk.sizes()
         rows = [
-            (key[0], i, pack(hashes[at]), np.packbits(twice[at]).tobytes())
+            (key[0], i, pack(hashes[at]), np.packbits(twice[at]).tobytes(), pack(sizes[at]))
             for i, at in _ranges(hashes, count)
         ]
-        return pd.DataFrame(rows, columns=["chunk", "range", "hashes", "marks"])
+        return pd.DataFrame(rows, columns=["chunk", "range", "hashes", "marks", "sizes"])
 
     return run
 
 
 def _shared(reports: pd.DataFrame) -> pd.DataFrame:
-    """Mark the grams that two documents use, in the order each chunk reported them."""
+    """Mark the grams that two documents use, and the crowded ones, in the order each chunk reported them."""
     lists = [unpack(h) for h in reports["hashes"]]
     twice = [
         np.unpackbits(np.frombuffer(m, np.uint8), count=len(x)).astype(bool)
@@ -187,26 +216,34 @@ def _shared(reports: pd.DataFrame) -> pd.DataFrame:
     ]
     everything = np.sort(np.concatenate([*lists, *(x[t] for x, t in zip(lists, twice, strict=True))]))
     shared = np.unique(everything[1:][everything[1:] == everything[:-1]])
-    marks = []
-    for hashes in lists:
-        at = np.minimum(np.searchsorted(shared, hashes), max(len(shared) - 1, 0))
-        found = shared[at] == hashes if len(shared) else np.zeros(len(hashes), bool)
-        marks.append(np.packbits(found).tobytes())
-    return pd.DataFrame({"chunk": reports["chunk"], "range": reports["range"], "marks": marks}).reindex(
-        columns=[c.split()[0] for c in _ANSWER.split(", ")]
-    )
+    total = np.zeros(len(shared), np.int64)
+    places = []
+    for hashes, sizes in zip(lists, reports["sizes"], strict=True):
+        at = np.searchsorted(shared, hashes)
+        found = np.append(shared, -1)[at] == hashes
+        total[at[found]] += unpack(sizes)[found]
+        places.append((np.packbits(found).tobytes(), at[found]))
+    marks, crowded = [], []
+    for hashes, (mark, at) in zip(lists, places, strict=True):
+        found = np.unpackbits(np.frombuffer(mark, np.uint8), count=len(hashes)).astype(bool)
+        found[found] = total[at] > CROWD
+        marks.append(mark)
+        crowded.append(np.packbits(found).tobytes())
+    answer = {"chunk": reports["chunk"], "range": reports["range"], "marks": marks, "crowded": crowded}
+    return pd.DataFrame(answer).reindex(columns=[c.split()[0] for c in _ANSWER.split(", ")])
 
 
 def _marked(documents: pd.DataFrame, answers: pd.DataFrame, count: int) -> Chunk:
-    """The chunk with the snippets of shared grams only."""
+    """The chunk with the snippets of shared grams only, and single strings for crowded ones."""
     chunk = Chunk(documents)
     hashes, _ = chunk.grams()
-    shared = np.zeros(len(hashes), bool)
-    marks = answers[answers["marks"].notna()].set_index("range")["marks"]
+    marked = {"marks": np.zeros(len(hashes), bool), "crowded": np.zeros(len(hashes), bool)}
+    told = answers[answers["marks"].notna()].set_index("range")
     for i, at in _ranges(hashes, count):
         size = at.stop - at.start
-        shared[at] = np.unpackbits(np.frombuffer(marks[i], np.uint8), count=size).astype(bool)
-    chunk.keep(shared)
+        for name, marks in marked.items():
+            marks[at] = np.unpackbits(np.frombuffer(told.at[i, name], np.uint8), count=size).astype(bool)
+    chunk.keep(marked["marks"], marked["crowded"])
     return chunk
 
 
@@ -277,7 +314,7 @@ def _compare(snippets_in: pd.DataFrame) -> pd.DataFrame:
         extra = [(i, *part) for i, text in enumerate(known) for part in parts.get(text, ())]
         columns = np.array(extra, np.int64).reshape(-1, 4).T
         whole = np.fromiter((owner_of[t] for t in known), np.int64, len(known))
-        rows.append((chunk, number, None, pack(whole), *map(pack, columns)))
+        rows.append((chunk, number, None, None, pack(whole), *map(pack, columns)))
     return pd.DataFrame(rows, columns=[c.split()[0] for c in _ANSWER.split(", ")])
 
 
