@@ -3,15 +3,20 @@
 Addresses, numbers and phone numbers are found by pattern. The words beside them
 may disclose as much: a label, a name or a street that hardly ever occurs
 elsewhere tells what stood there even after the value is cut. How strongly a
-term reveals protected data is estimated over the whole corpus: the share of its
-occurrences that stand beside a protected value. Terms above one threshold are
-generalised, those above a higher one removed, together with the values.
+term reveals a value is estimated over the whole corpus: the share of the
+different texts with the term in which that value stands beside it. The value a
+term reveals most decides. A term may also point to several values, such as all
+numbers of one person; then the share of its occurrences beside any value counts.
+Terms above one threshold are generalised, those above a higher one removed,
+together with the values.
 
 Everything runs as Spark SQL expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,14 @@ from ledgerlake.llm.common import read_table, row_identity, saved
 
 #: Characters beside a value in which terms count as its context.
 REACH = 40
-#: Different values a term must stand beside before its share means anything.
+#: Different texts that must hold a term beside one value, or different values it
+#: must stand beside, before its share means anything.
 SUPPORT = 3
-#: Shares of a term's occurrences beside protected values: generalise from the
-#: first on, remove from the second on.
+#: Shares of a term beside protected values: generalise from the first on, remove
+#: from the second on.
 GENERALISE, REMOVE = 0.5, 0.9
+#: How far an estimated number of texts may exceed the true one: six standard errors.
+ESTIMATE_ERROR, ESTIMATE_SLACK = 0.05, 1.3
 #: Terms that may be sent to every task (under 10 MB).
 BROADCAST_TERMS = 100_000
 
@@ -46,10 +54,11 @@ _CARD = r"[0-9][0-9 -]{12,}+"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 _SPANS = "array<struct<start: int, end: int, value: string>>"
+_NAMED = "array<struct<kind: string, start: int, end: int>>"
 
 
-def pattern_spans(text: Column, pattern: str) -> Column:
-    """All matches as (start, end, value): code points, end exclusive, left to right."""
+def pattern_spans(text: Column, pattern: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All (``wanted``) matches as (start, end, value): code points, end exclusive, left to right."""
     parts = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit")
     )
@@ -58,9 +67,10 @@ def pattern_spans(text: Column, pattern: str) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["hit"])
         span = F.struct(start.alias("start"), end.alias("end"), part["hit"].alias("value"))
-        return F.when(part["hit"].isNull(), done).otherwise(
-            F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-        )
+        spans = F.concat(done["spans"], F.array(span))
+        if wanted is not None:
+            spans = F.when(wanted(part["hit"]), spans).otherwise(done["spans"])
+        return F.when(part["hit"].isNull(), done).otherwise(F.struct(end.alias("at"), spans.alias("spans")))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
     return F.aggregate(parts, nothing, step, lambda done: done["spans"])
@@ -123,54 +133,58 @@ def _named(kind: str):
 
 def _contexts(found: DataFrame) -> DataFrame:
     """Terms beside each protected value: where they stand, and a hash of the value."""
-    values = found.select("row", "text_sum", F.explode("__contexts").alias("c"))
-    sides = values.select(
-        "row",
-        "text_sum",
-        "c.value",
-        F.explode(
-            F.array(
-                F.struct(F.col("c.before").alias("text"), F.col("c.from").alias("at")),
-                F.struct(F.col("c.after").alias("text"), F.col("c.end").alias("at")),
-            )
-        ).alias("side"),
-    )
-    terms = sides.select(
-        "row", "text_sum", "value", "side.at", F.explode(pattern_spans(F.col("side.text"), TERM)).alias("t")
-    )
+    identity = ["row", "text_sum", "body"]
+    values = found.select(*identity, F.explode("__contexts").alias("c"))
+    sides = values.select(*identity, "c.value", F.explode("c.sides").alias("side"))
+    terms = sides.select(*identity, "value", "side", F.explode(pattern_spans(F.col("side.text"), TERM)).alias("t"))
+    start = F.col("side.at") + F.col("t.start")
     return terms.select(
-        "row",
-        "text_sum",
-        "value",
-        F.lower("t.value").alias("term"),
-        (F.col("at") + F.col("t.start")).alias("start"),
-        (F.col("at") + F.col("t.end")).alias("end"),
+        *identity, "value", F.lower("t.value").alias("term"), start.alias("start")
     )
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame, text: str) -> DataFrame:
-    """Terms whose share of occurrences beside protected values reaches the threshold.
+def _among(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """The words that are among the terms, which go to every task if they are few."""
+    terms = terms.select("term")
+    return words.join(F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms, "term", "left_semi")
 
-    ``near`` has a row for each ``term`` beside a ``value``; every text counts
-    towards a term's occurrences.
+
+def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms whose share beside protected values reaches the threshold, with the texts that hold them.
+
+    ``near`` has a row for each ``term`` beside a ``value``, ``texts`` has every text as
+    ``__text``. Both have ``row`` and ``text_sum`` of the row and ``body``, a hash of the text.
     """
-    places = near.select("row", "text_sum", "term", "start", "value")
+    pairs = near.groupBy("term", "value").agg(F.count_distinct("body").alias("together"))
+    strongest = pairs.groupBy("term").agg(F.count("*").alias("values"), F.max("together").alias("together"))
+    places = near.groupBy("term").agg(F.count_distinct("row", "text_sum", "start").alias("beside"))
     candidates = saved(
-        places.groupBy("term")
-        .agg(
-            F.count_distinct("value").alias("values"),
-            F.count_distinct("row", "text_sum", "start").alias("beside"),
-        )
-        .where(F.col("values") >= SUPPORT)
+        strongest.join(places, "term").where((F.col("values") >= SUPPORT) | (F.col("together") >= SUPPORT))
+    )
+    found = F.regexp_extract_all("__text", F.lit(TERM), 0)
+    words = texts.select("body", F.explode(found).alias("term")).withColumn("term", F.lower("term"))
+    totals = _among(words, candidates).groupBy("term").agg(
+        F.count("*").alias("total"), F.approx_count_distinct("body", ESTIMATE_ERROR).alias("about")
     )
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)).alias("term"))
-    if candidates.count() <= BROADCAST_TERMS:
-        words = words.join(F.broadcast(candidates.select("term")), "term", "left_semi")
-    totals = words.groupBy("term").agg(F.count("*").alias("total"))
-    share = F.least(F.col("beside") / F.col("total"), F.lit(1.0))
-    return candidates.join(totals, "term").select("term", share.alias("share")).where(
-        F.col("share") >= GENERALISE
+    any_value = F.when(F.col("values") >= SUPPORT, F.least(F.col("beside") / F.col("total"), F.lit(1.0)))
+    any_value = F.coalesce(any_value, F.lit(0.0))
+
+    def one_value(texts: Column) -> Column:
+        share = F.least(F.col("together") / texts, F.lit(1.0))
+        return F.when(F.col("together") >= SUPPORT, share).otherwise(0.0)
+
+    # Exact numbers of texts are counted only for terms that may pass: common words are in all texts.
+    likely = saved(
+        candidates.join(totals, "term")
+        .withColumn("any_value", any_value)
+        .where(F.greatest("any_value", one_value(F.col("about") / ESTIMATE_SLACK)) >= GENERALISE)
     )
+    held = texts.select("row", "text_sum", "body", F.explode(F.array_distinct(found)).alias("term"))
+    holders = saved(_among(held.withColumn("term", F.lower("term")), likely))
+    exact = holders.groupBy("term").agg(F.count_distinct("body").alias("texts"))
+    share = F.greatest("any_value", one_value(F.col("texts")))
+    terms = likely.join(exact, "term").select("term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    return holders.join(terms, "term").select("row", "text_sum", "term", "share")
 
 
 def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,15 +196,17 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     body = F.coalesce(F.col(text), F.lit(""))
     whole = docs.select(F.col(key).alias(key), body.alias("__text"))
+    identity = [*row_identity(F.col(key), F.col("__text")), F.xxhash64("__text").alias("body")]
+    texts = whole.select(*identity, "__text")
 
     def context(s: Column) -> Column:
-        first = F.greatest(s["start"] - REACH, F.lit(0))
+        def side(first: Column, last: Column) -> Column:
+            piece = F.substring(F.col("__text"), first + 1, last - first)
+            return F.struct(piece.alias("text"), first.alias("at"))
+
+        before = side(F.greatest(s["start"] - REACH, F.lit(0)), s["start"])
         return F.struct(
-            F.xxhash64(s["value"]).alias("value"),
-            F.substring(F.col("__text"), first + 1, s["start"] - first).alias("before"),
-            first.alias("from"),
-            F.substring(F.col("__text"), s["end"] + 1, F.lit(REACH)).alias("after"),
-            s["end"].alias("end"),
+            F.xxhash64(s["value"]).alias("value"), F.array(before, side(s["end"], s["end"] + REACH)).alias("sides")
         )
 
     spans = F.transform(
@@ -199,21 +215,34 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = saved(
         whole.withColumn("__found", protected_spans(F.col("__text"))).select(
             key,
-            *row_identity(F.col(key), F.col("__text")),
+            *identity,
             spans.alias("__spans"),
             F.transform("__found", context).alias("__contexts"),
         )
     )
-    near = _contexts(found)
-    terms = revealing_terms(near, whole, "__text")
     kind = F.when(F.col("share") >= REMOVE, F.lit("clue")).otherwise(F.lit("hint"))
-    extra = (
-        near.join(terms, "term")
-        .select("row", "text_sum", F.struct(kind.alias("kind"), "start", "end").alias("span"))
+    marks = (
+        revealing_terms(_contexts(found), texts)
         .groupBy("row", "text_sum")
-        .agg(F.array_sort(F.collect_set("span")).alias("__extra"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("term", kind.alias("kind")))).alias("__kinds"))
+    )
+    terms = pattern_spans(F.col("__text"), TERM, lambda hit: F.map_contains_key("__kinds", F.lower(hit)))
+    named = F.transform(
+        terms, lambda t: F.struct(F.element_at("__kinds", F.lower(t["value"])).alias("kind"), t["start"], t["end"])
+    )
+    extra = (
+        texts.join(marks, ["row", "text_sum"])
+        .select("row", "text_sum", F.array_sort(named).cast(_NAMED).alias("__extra"))
+        .dropDuplicates(["row", "text_sum"])
+    )
+    # A term inside a protected value goes with the value.
+    outside = F.filter(
+        "__extra", lambda t: ~F.exists("__spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
+    )
+    outside = F.filter(
+        outside, lambda t: F.exists("__spans", lambda s: (s["start"] - REACH < t["end"]) & (t["start"] < s["end"] + REACH))
     )
-    private = F.concat("__spans", F.coalesce("__extra", F.array().cast("array<struct<kind: string, start: int, end: int>>")))
+    private = F.concat("__spans", F.coalesce(outside, F.array().cast(_NAMED)))
     return found.join(extra, ["row", "text_sum"], "left").select(
         key, "row", "text_sum", private.alias("private")
     )
