@@ -8,7 +8,7 @@ different texts with the term in which that value stands beside it. The value a
 term reveals most decides. A term may also point to several values, such as all
 numbers of one person; then the share of its occurrences beside any value counts.
 Terms above one threshold are generalised, those above a higher one removed,
-together with the values.
+wherever they stand, together with the values.
 
 Everything runs as Spark SQL expressions; no Python runs on the executors.
 """
@@ -239,9 +239,6 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     outside = F.filter(
         "__extra", lambda t: ~F.exists("__spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     )
-    outside = F.filter(
-        outside, lambda t: F.exists("__spans", lambda s: (s["start"] - REACH < t["end"]) & (t["start"] < s["end"] + REACH))
-    )
     private = F.concat("__spans", F.coalesce(outside, F.array().cast(_NAMED)))
     return found.join(extra, ["row", "text_sum"], "left").select(
         key, "row", "text_sum", private.alias("private")
