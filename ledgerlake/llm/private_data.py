@@ -132,13 +132,14 @@ def _named(kind: str):
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """Terms beside each protected value: where they stand, and a hash of the value."""
+    """Whole terms beside each protected value: where they stand, and a hash of the value."""
     identity = ["row", "text_sum", "body"]
     values = found.select(*identity, F.explode("__contexts").alias("c"))
     sides = values.select(*identity, "c.value", F.explode("c.sides").alias("side"))
     terms = sides.select(*identity, "value", "side", F.explode(pattern_spans(F.col("side.text"), TERM)).alias("t"))
-    start = F.col("side.at") + F.col("t.start")
-    return terms.select(
+    start, end = F.col("side.at") + F.col("t.start"), F.col("side.at") + F.col("t.end")
+    # A term that reaches the character beyond either edge may go on there.
+    return terms.where((start >= F.col("side.from")) & (end <= F.col("side.to"))).select(
         *identity, "value", F.lower("t.value").alias("term"), start.alias("start")
     )
 
@@ -201,8 +202,10 @@ def find_private_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
     def context(s: Column) -> Column:
         def side(first: Column, last: Column) -> Column:
-            piece = F.substring(F.col("__text"), first + 1, last - first)
-            return F.struct(piece.alias("text"), first.alias("at"))
+            # One character more on either side shows whether a word goes on.
+            at = F.greatest(first - 1, F.lit(0))
+            piece = F.substring(F.col("__text"), at + 1, last + 1 - at)
+            return F.struct(piece.alias("text"), at.alias("at"), first.alias("from"), last.alias("to"))
 
         before = side(F.greatest(s["start"] - REACH, F.lit(0)), s["start"])
         return F.struct(
