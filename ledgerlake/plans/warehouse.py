@@ -377,7 +377,7 @@ def _obeys_cleaning(lines: DataFrame) -> None:
 
 
 def build_warehouse(
-    spark: SparkSession, source: str | list[str], root: str, clean: bool = True, multi_line: bool = False
+    spark: SparkSession, source: str | list[str], root: str, clean: bool = True, multi_line: bool | None = None
 ) -> DataFrame:
     """Ingest a sales-line CSV and build the star, stopping at the first failed step.
 
@@ -387,7 +387,7 @@ def build_warehouse(
     new versions of all layers.
     ``clean=False`` keeps the raw signs: the cleaned layer is then a copy of
     staging without keyless lines, so returns stay negative in the fact.
-    ``multi_line=True`` reads files whose quoted text may hold line breaks.
+    Quoted text may hold line breaks; ``multi_line=False`` skips the look for them.
     Every run is added to the log that ``run_log`` reads, with the reason of a failed step.
     """
     wh = Warehouse(spark, root)

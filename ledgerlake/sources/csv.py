@@ -1,11 +1,11 @@
 """CSV readers for marketplace extracts and sales-line files.
 
-Files are read by Spark's CSV source with declared schemas, so fields bind
-by position and values are coerced by the JVM parser. A headed file with
-no embedded line breaks is splittable; ``multi_line`` is needed only when a
-quoted field may hold a line break (review messages), which makes each file
-a single task. Pass ``line_sep="\\r\\n"`` for CRLF files read in multi-line
-mode: a quoted CRLF then stays inside its field instead of becoming LF.
+Files are read with declared schemas, so fields bind by position and Spark's parser
+turns text into values. Where no quoted field holds a line break, Spark's CSV source
+splits files over tasks by itself. Where one may (review messages, descriptions),
+``ledgerlake.sources.records`` finds the true ends of records first, so that a large
+file is still read by many tasks. ``multi_line=None`` looks which of the two a file needs.
+Pass ``line_sep="\\r\\n"`` for CRLF files with such fields: a quoted CRLF then stays in its field.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerlake.operators.cleaning import blank_to_null
+from ledgerlake.sources.records import breaks_inside_quotes, csv_records
 from ledgerlake.tables import STAGING_SCHEMA
 from ledgerlake.workspace import checkpoint_root
 
@@ -22,36 +23,48 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 CORRUPT = "_corrupt_record"
 
 
-def _reader(spark: SparkSession, multi_line: bool, line_sep: str | None):
-    r = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    return r.option("lineSep", line_sep) if line_sep else r
+OPTIONS = {
+    "escape": '"',
+    "timestampNTZFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def _parse(
+    spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool | None, line_sep: str | None, **mode
+) -> DataFrame:
+    """Headed CSV files as typed rows."""
+    if multi_line is None:
+        multi_line = breaks_inside_quotes(spark, path)
+    if not multi_line:
+        reader = spark.read.options(header=True, **OPTIONS, **mode)
+        return (reader.option("lineSep", line_sep) if line_sep else reader).schema(schema).csv(path)
+    records = csv_records(spark, path, line_sep or "\n")
+    return records.select(F.from_csv("record", schema.toDDL(), OPTIONS | mode).alias("row")).select("row.*")
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    multi_line: bool = False,
+    multi_line: bool | None = False,
     line_sep: str | None = None,
     null_tokens: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read headed CSV with a declared schema, or infer one (integers widened to long).
 
     Empty fields are NULL; ``null_tokens`` adds other spellings of NULL
-    (such as ``NA``) for text columns.
+    (such as ``NA``) for text columns. Inferring a schema from a file with quoted
+    line breaks takes one task per file.
     """
-    reader = _reader(spark, multi_line, line_sep).option("mode", "FAILFAST")
     if schema is not None:
-        df = reader.schema(schema).csv(path)
+        df = _parse(spark, path, schema, multi_line, line_sep, mode="FAILFAST")
     else:
-        df = reader.option("inferSchema", True).csv(path)
+        if multi_line is None:
+            multi_line = breaks_inside_quotes(spark, path)
+        reader = spark.read.options(header=True, inferSchema=True, multiLine=multi_line, mode="FAILFAST", **OPTIONS)
+        df = (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
         df = df.select(*[
             F.col(f"`{f.name}`").cast(LongType()).alias(f.name)
             if isinstance(f.dataType, IntegerType) else F.col(f"`{f.name}`")
@@ -85,22 +98,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_sales_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str | list[str], multi_line: bool | None = None) -> DataFrame:
     """Load a headed sales-line CSV into the staging types by field position.
 
     The header line is skipped whatever its names; exactly the empty string
-    becomes NULL and nothing is trimmed. A malformed record fails the load.
+    becomes NULL and nothing is trimmed. A malformed record fails the load. Quoted
+    text may hold line breaks; ``multi_line=False`` skips the look for them.
     """
-    return read_csv(
-        spark, path, STAGING_SCHEMA, multi_line=multi_line, line_sep="\n" if multi_line else None
-    )
+    return read_csv(spark, path, STAGING_SCHEMA, multi_line=multi_line)
 
 
 def split_malformed(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType = STAGING_SCHEMA,
-    multi_line: bool = False,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV continuing past malformed records.
 
@@ -112,12 +124,8 @@ def split_malformed(
     column of a raw CSV scan, and this also pins the parse result.
     """
     with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
-    parsed = (
-        _reader(spark, multi_line, None)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(with_corrupt)
-        .csv(path)
+    parsed = _parse(
+        spark, path, with_corrupt, multi_line, None, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT
     )
     checkpoint_root(spark)
     parsed = parsed.checkpoint(eager=True)
