@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -47,6 +48,9 @@ from ledgerlake.tables import (
 from ledgerlake.workspace import fresh_dir
 
 NAMESPACES = ("staging", "analytics", "utils")
+FACTS = "fact_sales"
+#: The name under which a whole build's facts are recorded.
+BUILT = "whole build"
 
 # Declared column types of the star schema.
 STAR_SCHEMAS = {
@@ -82,22 +86,28 @@ def _plain(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _stamp() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class Warehouse:
     """A warehouse root: versioned Parquet folders per table, registered in the catalog.
 
     Every save writes a new version folder ``<root>/<namespace>/<table>/v...``,
-    checks what was written, and only then points the catalog table at it:
-    readers see the previous version until the new one has passed its check,
-    and a rerun registers newer versions. Earlier versions stay on storage
-    for their owner to expire.
+    checks what was written, and only then points the catalog table at it, in one
+    step: at any moment readers find either the earlier version or the new one.
+    Earlier versions stay on storage for their owner to expire.
+
+    Facts arrive batch by batch, so ``analytics.fact_sales`` is a view of a table with
+    one partition per batch. Adding a partition publishes all facts of a batch at once
+    and records its name; a batch that is stopped before leaves no trace for readers.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
     def new_version(self, namespace: str, table: str) -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        return f"{self.root}/{namespace}/{table}/v{stamp}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{namespace}/{table}/v{_stamp()}"
 
     def location(self, namespace: str, table: str) -> str | None:
         """Folder of the registered version of ``namespace.table`` if it lies under this root."""
@@ -116,35 +126,90 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{ns}'")
 
     def register(self, namespace: str, table: str, path: str) -> DataFrame:
-        """Point ``namespace.table`` at ``path``, replacing an earlier definition."""
+        """Point ``namespace.table`` at ``path``, in one step if the table has these columns already."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         name = f"{namespace}.{table}"
-        drop_definition(self.spark, name)
-        self.spark.catalog.createTable(name, path=path, source="parquet")
+        if self._holds(name, self.spark.read.parquet(path).schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            drop_definition(self.spark, name)
+            self.spark.catalog.createTable(name, path=path, source="parquet")
         return self.spark.table(name)
 
-    def save(self, namespace: str, table: str, df: DataFrame, check=None) -> DataFrame:
-        """Write a new version of a layer, run ``check`` on it, then register it."""
+    def _holds(self, name: str, schema: StructType) -> bool:
+        """Whether an external table of this name has exactly the columns of ``schema``."""
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name) or catalog.getTable(name).tableType != "EXTERNAL":
+            return False
+        return [(c.name, c.dataType) for c in self.spark.table(name).schema] == [(c.name, c.dataType) for c in schema]
+
+    def write(self, namespace: str, table: str, df: DataFrame, check=None) -> str:
+        """Write a new version of a table and run ``check`` on it; readers don't see it yet."""
         path = self.new_version(namespace, table)
         df.write.mode("errorifexists").parquet(path)
         if check is not None:
             check(self.spark.read.parquet(path))
-        return self.register(namespace, table, path)
+        return path
+
+    def save(self, namespace: str, table: str, df: DataFrame, check=None) -> DataFrame:
+        """Write a new version of a layer, run ``check`` on it, then register it."""
+        return self.register(namespace, table, self.write(namespace, table, df, check))
 
     def create(self) -> None:
         """The namespaces plus empty typed staging and star tables."""
         self.create_namespaces()
         self.save("staging", "sales_lines", self.spark.createDataFrame([], STAGING_SCHEMA))
         for name, schema in STAR_SCHEMAS.items():
-            self.save("analytics", name, self.spark.createDataFrame([], schema))
+            if name != FACTS:
+                self.save("analytics", name, self.spark.createDataFrame([], schema))
+        self.replace_facts({})
+
+    def facts_table(self) -> str | None:
+        """The partitioned table behind ``analytics.fact_sales``, if the view is this warehouse's."""
+        name = f"analytics.{FACTS}"
+        if not self.spark.catalog.tableExists(name) or self.spark.catalog.getTable(name).tableType != "VIEW":
+            return None
+        known = dict(map(tuple, self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()))
+        return known.get("facts_table") if known.get("warehouse") == self.root else None
+
+    def replace_facts(self, batches: dict[str, str]) -> DataFrame:
+        """Let the facts consist of these written batches (name to folder), in one step."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
+        view, table = f"analytics.{FACTS}", f"analytics.{FACTS}_v{_stamp().replace('-', '_')}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAR_SCHEMAS[FACTS])
+        self.spark.sql(
+            f"CREATE TABLE {table} ({columns}, batch string) USING parquet PARTITIONED BY (batch) "
+            f"LOCATION '{self.root}/analytics/{FACTS}/{table.rpartition('.')[2]}'"
+        )
+        for batch, path in batches.items():
+            self._add_partition(table, batch, path)
+        if self.spark.catalog.tableExists(view) and self.spark.catalog.getTable(view).tableType != "VIEW":
+            drop_definition(self.spark, view)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('facts_table' = '{table}', 'warehouse' = '{self.root}') "
+            f"AS SELECT {', '.join(STAR_SCHEMAS[FACTS].names)} FROM {table}"
+        )
+        return self.spark.table(view)
+
+    def add_facts(self, batch: str, path: str) -> DataFrame:
+        """Publish a written batch of facts and record its name; a name that is taken is refused."""
+        if (table := self.facts_table()) is None:
+            return self.replace_facts({batch: path})
+        self._add_partition(table, batch, path)
+        return self.spark.table(f"analytics.{FACTS}")
 
-    def append(self, namespace: str, table: str, df: DataFrame) -> DataFrame:
-        """Append rows to the registered version (written as new files beside it)."""
-        path = self.location(namespace, table)
-        if path is None:
-            raise ValueError(f"{namespace}.{table} is not registered under {self.root}")
-        df.write.mode("append").parquet(path)
-        return self.register(namespace, table, path)
+    def _add_partition(self, table: str, batch: str, path: str) -> None:
+        name = batch.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {table} ADD PARTITION (batch = '{name}') LOCATION '{path}'")
+        self.spark.catalog.refreshTable(table)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a batch of this name has been loaded."""
+        if (table := self.facts_table()) is None:
+            return False
+        name = batch.replace("\\", "\\\\").replace("'", "\\'")
+        return not self.spark.sql(f"SHOW PARTITIONS {table} PARTITION (batch = '{name}')").isEmpty()
 
 
 @dataclass
@@ -222,25 +287,29 @@ def no_key_violations(tables: dict[str, DataFrame]) -> None:
 # Incremental loads
 # --------------------------------------------------------------------------
 
-def load_fact(wh: Warehouse, batch_clean: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Load a batch of cleaned lines into analytics.fact_sales.
+def write_facts(wh: Warehouse, batch_clean: DataFrame, dimensions: dict[str, DataFrame] | None = None) -> str:
+    """Write a batch's facts aside, with ids above all present ones, and check them.
+
+    Foreign keys are checked if ``dimensions`` are given. Returns the folder to publish.
+    """
+    known = wh.spark.table(wh.facts_table()) if wh.facts_table() else None
+    top = 0 if known is None else known.agg(F.max("sales_id")).first()[0] or 0
+
+    def check(batch: DataFrame) -> None:
+        quality.assert_gapless(batch, "sales_id", top + 1)
+        if dimensions is not None:
+            no_orphans(FACTS, batch, dimensions)
+
+    return wh.write("analytics", FACTS, dims.fact_sales(batch_clean, start=top + 1), check)
+
+
+def load_fact(wh: Warehouse, batch_clean: DataFrame, name: str | None = None) -> DataFrame:
+    """Load a batch of cleaned lines into analytics.fact_sales and return the fact.
 
-    The first load writes the fact; later loads append, numbering the new
-    rows from the existing maximum id + 1 without rewriting earlier rows. A batch
-    is written aside and checked first (ids, and foreign keys if ``dimensions``
-    are given), so readers never see rows that fail.
+    The first load starts the fact; later loads add to it, numbering the new rows from
+    the existing maximum id + 1 without rewriting earlier rows.
     """
-    spark, path = wh.spark, wh.location("analytics", "fact_sales")
-    top = 0 if path is None else spark.read.parquet(path).agg(F.max("sales_id")).first()[0] or 0
-    aside = wh.new_version("analytics", "fact_sales_batches")
-    dims.fact_sales(batch_clean, start=top + 1).write.parquet(aside)
-    batch = spark.read.parquet(aside)
-    quality.assert_gapless(batch, "sales_id", top + 1)
-    if dimensions is not None:
-        no_orphans("fact_sales", batch, dimensions)
-    if path is None:
-        return wh.register("analytics", "fact_sales", aside)
-    return wh.append("analytics", "fact_sales", batch)
+    return wh.add_facts(name or uuid.uuid4().hex, write_facts(wh, batch_clean))
 
 
 def no_orphans(child: str, rows: DataFrame, tables: dict[str, DataFrame]) -> None:
@@ -262,65 +331,111 @@ def _kept_state(wh: Warehouse, table: str, seen_at: str) -> DataFrame | None:
     return None
 
 
-def _save_resolved(wh: Warehouse, table: str, state: DataFrame, columns: list[str]) -> DataFrame:
+def _unique(table: str):
+    """A check that a written dimension keeps its keys."""
+    return lambda written: no_key_violations({table: written})
+
+
+def _write_resolved(wh: Warehouse, table: str, state: DataFrame, columns: list[str]) -> dict[str, str]:
     """Write a dimension and the state it comes from."""
-    kept = wh.save("analytics", f"{table}_state", state)
-    return wh.save(
-        "analytics", table, kept.select(columns), check=lambda written: no_key_violations({table: written})
-    )
+    kept = wh.write("analytics", f"{table}_state", state)
+    rows = wh.spark.read.parquet(kept).select(columns)
+    return {f"{table}_state": kept, table: wh.write("analytics", table, rows, _unique(table))}
 
 
-def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
-    """Merge a batch into analytics.dim_customer: insert new customers, update changed countries.
+def write_customers(wh: Warehouse, batch_clean: DataFrame) -> dict[str, str]:
+    """The customer dimension with a batch merged in: new customers, changed countries.
 
-    A companion table keeps when each country was last seen, so merging
-    batches equals resolving all their lines at once. The merged state is a
-    new version, read from the current one, so nothing is overwritten.
+    A companion table keeps when each country was last seen, so merging batches equals
+    resolving all their lines at once.
     """
     old = _kept_state(wh, "dim_customer", "country_seen_at")
     state = dims.customer_country_state(batch_clean) if old is None else dims.merge_customer_state(old, batch_clean)
-    return _save_resolved(wh, "dim_customer", state, ["customer_id", "country"])
+    return _write_resolved(wh, "dim_customer", state, ["customer_id", "country"])
 
 
-def upsert_products(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
-    """Merge a batch into analytics.dim_product: insert new codes, update changed descriptions."""
+def write_products(wh: Warehouse, batch_clean: DataFrame) -> dict[str, str]:
+    """The product dimension with a batch merged in: new codes, changed descriptions."""
     old = _kept_state(wh, "dim_product", "description_seen_at")
     state = dims.product_state(batch_clean) if old is None else dims.merge_product_state(old, batch_clean)
-    return _save_resolved(wh, "dim_product", state, ["stock_code", "description"])
+    return _write_resolved(wh, "dim_product", state, ["stock_code", "description"])
 
 
-def upsert_invoices(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
-    """Merge a batch into analytics.dim_invoice."""
+def write_invoices(wh: Warehouse, batch_clean: DataFrame) -> dict[str, str]:
+    """The invoice dimension with a batch merged in."""
     path = wh.location("analytics", "dim_invoice")
     rows = dims.dim_invoice(batch_clean) if path is None else dims.merge_invoices(
         wh.spark.read.parquet(path), batch_clean)
-    return wh.save("analytics", "dim_invoice", rows,
-                   check=lambda written: no_key_violations({"dim_invoice": written}))
+    return {"dim_invoice": wh.write("analytics", "dim_invoice", rows, _unique("dim_invoice"))}
 
 
-def add_dates(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
-    """Add a batch's new sale dates to analytics.dim_date."""
+def write_dates(wh: Warehouse, batch_clean: DataFrame) -> dict[str, str]:
+    """The date dimension with a batch's new sale dates."""
     path, rows = wh.location("analytics", "dim_date"), dims.dim_date(batch_clean)
     if path is not None:
         rows = wh.spark.read.parquet(path).unionByName(rows).distinct()
-    return wh.save("analytics", "dim_date", rows,
-                   check=lambda written: no_key_violations({"dim_date": written}))
+    return {"dim_date": wh.write("analytics", "dim_date", rows, _unique("dim_date"))}
+
+
+def upsert_customers(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
+    """Merge a batch into analytics.dim_customer: insert new customers, update changed countries."""
+    for table, path in write_customers(wh, batch_clean).items():
+        wh.register("analytics", table, path)
+    return wh.spark.table("analytics.dim_customer")
 
 
-def load_batch(wh: Warehouse, batch_clean: DataFrame) -> DataFrame:
-    """Load a batch of cleaned lines into the whole star and return the fact.
+def load_batch(
+    wh: Warehouse, batch_clean: DataFrame, name: str | None = None, after_step: Callable[[str], None] = log.info
+) -> bool:
+    """Load a batch of cleaned lines into the whole star; True unless ``name`` was loaded before.
 
-    The dimensions come first, so every new fact finds its dimension rows; the
-    facts are checked against them before they are appended. The result equals
+    New versions of the dimensions and the new facts are written aside and checked. Only
+    then are the dimensions switched, each in one step, and last the facts, together with
+    the batch's name. So a load that stops anywhere can be repeated: the dimensions take
+    the same lines twice without a change, and the facts appear once. The result equals
     building the star from all batches together, but for the order of fact ids.
+
+    ``after_step`` is told of every step that is done; what it raises stops the load.
+    Batches are loaded one at a time. Without a name, a batch counts as new.
+    """
+    if name is not None and wh.has_batch(name):
+        return False
+    written: dict[str, str] = {}
+    for write in (write_dates, write_products, write_customers, write_invoices):
+        written |= write(wh, batch_clean)
+    after_step("dimensions written")
+    dimensions = {t: wh.spark.read.parquet(path) for t, path in written.items()}
+    facts = write_facts(wh, batch_clean, dimensions)
+    after_step("facts written")
+    for table, path in written.items():
+        wh.register("analytics", table, path)
+    wh.add_facts(name or uuid.uuid4().hex, facts)
+    after_step("batch published")
+    return True
+
+
+def rejection() -> Column:
+    """Why a raw sales line can't become a fact: the first reason that applies, or NULL."""
+    total = F.abs(F.col("quantity").cast("decimal(10,0)") * F.col("price"))
+    return (
+        F.when(F.col("invoice").isNull() & F.col("stock_code").isNull(), "no keys")
+        .when(F.col("price") <= 0, "price not positive")
+        .when(F.col("customer_id").isNull(), "no customer")
+        .when(F.col("invoice_date").isNull(), "no date")
+        .when(total >= dims.LINE_TOTAL_LIMIT, "total too large")
+    )
+
+
+def load_fact_with_rejects(wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Load the fact from raw lines, and set every line that can't be loaded aside with its reason.
+
+    Facts and ``staging.rejected_lines``, which is returned, add up to the raw lines.
     """
-    dimensions = {
-        "dim_date": add_dates(wh, batch_clean),
-        "dim_product": upsert_products(wh, batch_clean),
-        "dim_customer": upsert_customers(wh, batch_clean),
-        "dim_invoice": upsert_invoices(wh, batch_clean),
-    }
-    return load_fact(wh, batch_clean, dimensions)
+    judged = raw.withColumn("reason", rejection())
+    facts = wh.write("analytics", FACTS, dims.fact_sales(clean_sales(judged.where("reason IS NULL"))), _numbered)
+    rejected = wh.save("staging", "rejected_lines", judged.where("reason IS NOT NULL"))
+    wh.replace_facts({BUILT: facts})
+    return rejected
 
 
 def described_facts(spark: SparkSession) -> DataFrame:
@@ -369,6 +484,11 @@ def _has_keys(lines: DataFrame) -> None:
         raise ValueError("cleaned lines without any key")
 
 
+def _numbered(facts: DataFrame) -> None:
+    """Raise when the ids of a whole fact have gaps or repeats."""
+    quality.assert_gapless(facts, "sales_id", 1)
+
+
 def _obeys_cleaning(lines: DataFrame) -> None:
     """Raise when a cleaned line breaks a cleaning rule: keys, quantities and prices."""
     _has_keys(lines)
@@ -405,24 +525,24 @@ def build_warehouse(
     def dimensions() -> int:
         cleaned = spark.table("staging.sales_clean")
 
-        def simple(name: str, rows: DataFrame) -> DataFrame:
-            return wh.save("analytics", name, rows, check=lambda written: no_key_violations({name: written}))
+        def simple(name: str, rows: DataFrame) -> dict[str, str]:
+            return {name: wh.write("analytics", name, rows, _unique(name))}
 
         builds = (
             lambda: simple("dim_date", dims.dim_date(cleaned)),
             lambda: simple("dim_invoice", dims.dim_invoice(cleaned)),
-            lambda: _save_resolved(wh, "dim_product", dims.product_state(cleaned), ["stock_code", "description"]),
-            lambda: _save_resolved(wh, "dim_customer", dims.customer_country_state(cleaned), ["customer_id", "country"]),
+            lambda: _write_resolved(wh, "dim_product", dims.product_state(cleaned), ["stock_code", "description"]),
+            lambda: _write_resolved(wh, "dim_customer", dims.customer_country_state(cleaned), ["customer_id", "country"]),
         )
         # The four dimensions are independent jobs; submit them together.
         with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-            return sum(pool.map(lambda build: build().count(), builds))
+            written = {table: path for build in pool.map(lambda build: build(), builds) for table, path in build.items()}
+        saved = {table: wh.register("analytics", table, path) for table, path in written.items()}
+        return sum(rows.count() for table, rows in saved.items() if table in STAR_SCHEMAS)
 
     def fact() -> int:
         built = dims.fact_sales(spark.table("staging.sales_clean"))
-        saved = wh.save("analytics", "fact_sales", built,
-                        check=lambda written: quality.assert_gapless(written, "sales_id", 1))
-        return saved.count()
+        return wh.replace_facts({BUILT: wh.write("analytics", FACTS, built, _numbered)}).count()
 
     entries, failed = [], False
     for step, run in zip(BUILD_STEPS, (ingest, cleaning, dimensions, fact)):
@@ -482,7 +602,7 @@ def customer_country_pairs_job(spark: SparkSession, root: str) -> DataFrame:
 def _save_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
     star = Star.from_raw(read_sales(spark, root), with_ids=False)
     return _warehouse(spark).save(
-        "analytics", name, getattr(star, name), check=lambda written: no_key_violations({name: written})
+        "analytics", name, getattr(star, name), check=_unique(name)
     )
 
 
@@ -505,10 +625,12 @@ def dim_invoice_job(spark: SparkSession, root: str) -> DataFrame:
 def fact_sales_job(spark: SparkSession, root: str) -> DataFrame:
     """Build the sales fact with gapless ids and register analytics.fact_sales."""
     fact = dims.fact_sales(clean_sales(read_sales(spark, root)))
-    return _warehouse(spark).save(
-        "analytics", "fact_sales", fact,
-        check=lambda written: quality.assert_gapless(written, "sales_id", 1),
-    )
+    wh = _warehouse(spark)
+    return wh.replace_facts({BUILT: wh.write("analytics", FACTS, fact, _numbered)})
+
+
+def load_fact_with_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_fact_with_rejects(_warehouse(spark), read_sales(spark, root))
 
 
 def orphan_fact_check_job(spark: SparkSession, root: str) -> DataFrame:
