@@ -38,3 +38,12 @@ def calendar_parts(d: Column | str) -> list[Column]:
         weekday.alias("day_of_week"),
         weekday.isin(0, 6).alias("is_weekend"),
     ]
+
+
+def days_between(start: str, end: str) -> Column:
+    """Days from one zone-less timestamp to another, fractions kept; no clock change counts."""
+    span = _c(end) - _c(start)
+    seconds = F.extract(F.lit("SECOND"), span).cast("decimal(20,6)")
+    for unit, length in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60)):
+        seconds = seconds + F.extract(F.lit(unit), span) * F.lit(length).cast("long")
+    return seconds.cast("double") / 86400

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ledgerlake.operators.cleaning import clean_sales
 from ledgerlake.plans import sales
 from ledgerlake.sources import staging
 from ledgerlake.sources.catalog import SqlRun, drop_definition, run_sql, run_statements
@@ -119,6 +120,17 @@ def snapshot_raw_sales_job(
     return staging.read_snapshot(spark, store, label)
 
 
+def compare_sales_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
+    """What cleaning changed: a snapshot of the raw lines against one of the cleaned lines."""
+    store, lines = fresh_dir(spark, "raw_snapshots"), read_sales(spark, root)
+    now = dt.datetime.now(dt.timezone.utc)
+    versions = {now - dt.timedelta(hours=1): lines, now: clean_sales(lines)}
+    labels = [staging.snapshot_table(rows, store, at) for at, rows in versions.items()]
+    return staging.compare_snapshots(
+        *(staging.read_snapshot(spark, store, label).drop(staging.SNAPSHOT_COLUMN) for label in labels)
+    )
+
+
 LOAD_RUNS_SCHEMA = StructType([
     StructField("run", IntegerType()),
     StructField("loaded", BooleanType()),

@@ -101,6 +101,21 @@ def read_snapshot(
     return snaps.where(F.col(SNAPSHOT_COLUMN) == label)
 
 
+def compare_snapshots(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Lines whose number of copies differs, with ``copies_earlier`` and ``copies_later``.
+
+    Lines are the same if all columns are equal, NULL equal to NULL. One grouping counts
+    both sides, so equal lines are reduced before they are moved.
+    """
+    sides = {"copies_earlier": earlier, "copies_later": later}
+    marked = [
+        rows.withColumns({side: F.lit(int(rows is own)).cast("long") for side, own in sides.items()})
+        for rows in sides.values()
+    ]
+    counts = marked[0].unionByName(marked[1]).groupBy(earlier.columns).agg(*(F.sum(s).alias(s) for s in sides))
+    return counts.where("copies_earlier <> copies_later")
+
+
 def export_result(df: DataFrame, root: str, name: str) -> str:
     """Write a result as headed CSV under ``<root>/<name>/``, replacing an earlier export.
 
