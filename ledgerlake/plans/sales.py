@@ -77,20 +77,23 @@ def product_performance(sales: DataFrame) -> DataFrame:
     ``avg_price`` is the unweighted mean of non-NULL prices: the exact
     decimal sum as a double divided by the count.
     """
-    return (
-        sales.groupBy("stock_code", "description")
-        .agg(
+    return with_mean_price(
+        sales.groupBy("stock_code", "description").agg(
             _orders("times_ordered"),
             F.sum("quantity").alias("total_quantity"),
             _revenue("total_revenue"),
             F.sum("price").alias("_price_sum"),
             F.count("price").alias("_price_n"),
         )
-        .withColumn("avg_price", F.col("_price_sum").cast("double") / F.col("_price_n"))
-        .drop("_price_sum", "_price_n")
     )
 
 
+def with_mean_price(products: DataFrame) -> DataFrame:
+    """``avg_price`` in place of the sum and number of prices."""
+    mean = F.col("_price_sum").cast("double") / F.col("_price_n")
+    return products.withColumn("avg_price", mean).drop("_price_sum", "_price_n")
+
+
 def returns_analysis(sales: DataFrame) -> DataFrame:
     """Returned lines (quantity below zero) per (stock_code, description), signs kept."""
     return (
@@ -112,11 +115,14 @@ def regional_performance(sales: DataFrame) -> DataFrame:
     countries, so the lines are scanned once.
     """
     per_country = sales.groupBy("country").agg(_customers(), _orders(), _revenue("total_revenue"))
+    return with_top_label(per_country).orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_first("country"))
+
+
+def with_top_label(per_country: DataFrame) -> DataFrame:
+    """Countries with ``performance_rank``, the label of those at the largest revenue."""
     best = F.max("total_revenue").over(Window.partitionBy())
     label = F.when(F.col("total_revenue") == best, F.lit("TOP PERFORMING")).otherwise(F.lit("OTHER"))
-    return per_country.withColumn("performance_rank", label).orderBy(
-        F.desc_nulls_first("total_revenue"), F.asc_nulls_first("country")
-    )
+    return per_country.withColumn("performance_rank", label)
 
 
 def monthly_regional_sales(sales: DataFrame) -> DataFrame:
@@ -127,6 +133,11 @@ def monthly_regional_sales(sales: DataFrame) -> DataFrame:
     monthly = sales.groupBy("country", month_start().alias("sale_month")).agg(
         _revenue("monthly_revenue")
     )
+    return with_month_rank(monthly)
+
+
+def with_month_rank(monthly: DataFrame) -> DataFrame:
+    """Countries and months with ``region_rank``, the country's rank within its month."""
     rank = F.rank().over(
         Window.partitionBy("sale_month").orderBy(F.desc_nulls_first("monthly_revenue"))
     )
