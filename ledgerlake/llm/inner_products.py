@@ -47,15 +47,17 @@ def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int, label: Col
     return once.select("id", "row.label", "row.values")
 
 
-def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole-number rows; those beyond 64 bits stop at the limit."""
+def exact_types(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sets of whole-number rows in the fastest type that keeps their inner products exact."""
     reach = float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1]
-    if reach < 1 << 53:
-        return left.astype(np.float64) @ right.astype(np.float64).T
-    if reach < 1 << 62:
-        return left @ right.T
-    exact = left.astype(object) @ right.astype(object).T
-    return np.clip(exact, LOWEST, HIGHEST).astype(np.int64)
+    kind = np.float64 if reach < 1 << 53 else np.int64 if reach < 1 << 62 else object
+    return left.astype(kind), right.astype(kind)
+
+
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner products of rows in one of the exact types; those beyond 64 bits stop at the limit."""
+    scores = left @ right.T
+    return np.clip(scores, LOWEST, HIGHEST).astype(np.int64) if scores.dtype == object else scores
 
 
 @dataclass
@@ -116,6 +118,12 @@ def _best(found: list[tuple], k: int) -> tuple[np.ndarray, ...]:
     return tuple(part[place < k] for part in (row, near, score, place))
 
 
+def _runs_of(rows: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The rows of each key, from arrays sorted by key."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return zip(np.split(rows, starts[1:]), keys[starts].tolist(), strict=True)
+
+
 class Shard:
     """The candidates of one shard, ready to be asked."""
 
@@ -131,6 +139,7 @@ class Shard:
         own, label = asked["id"].to_numpy(), asked["label"].to_numpy()
         low, high = asked["low"].to_numpy().copy(), asked["high"].to_numpy()
         leaves, reach = self.tree.open_leaves(queries.astype(np.float64), low, high)
+        queries, values = exact_types(queries, self.values)
         order = np.argsort(-reach, axis=1, kind="stable")
         best = (np.zeros(0, np.int64),) * 4
         at, step = 0, 1
@@ -141,10 +150,11 @@ class Shard:
             if not len(rows):
                 break
             opened, found = chosen[rows, columns], [best[:3]]
-            for leaf in np.unique(opened):
-                asking = rows[opened == leaf]
+            by_leaf = np.argsort(opened, kind="stable")
+            rows, opened = rows[by_leaf], opened[by_leaf]
+            for asking, leaf in _runs_of(rows, opened):
                 members = self.tree.nodes[leaves[leaf]].rows
-                scores = products(queries[asking], self.values[members])
+                scores = products(queries[asking], values[members])
                 fits = (scores >= low[asking, None]) & (scores <= high[asking, None])
                 fits &= self.ids[members] != own[asking, None]
                 if same_label is not None:

@@ -48,14 +48,18 @@ class Tree:
         self.children.append([])
         return len(self.centres) - 1
 
-    def leaves(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves in best-first order (all, if fewer)."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < count:
+    def leaves(self, query: np.ndarray, count: int, sizes: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves in best-first order (all, if fewer).
+
+        Where these hold fewer than ``least`` vectors by ``sizes``, further ones follow.
+        """
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             children = self.children[node]
             if not children:
                 found.append(node)
+                held += sizes.get(node, 0) if sizes else least
                 continue
             gaps = np.square(self._stacked(node) - query).sum(axis=1)
             for gap, child in zip(gaps.tolist(), children, strict=True):
@@ -220,10 +224,12 @@ def nearest_neighbours(
     members = _packed(indexed.select("leaf", "id", "vector"), counts, "members")
     asking = indexed.where("query").select("id", "vector")
     visits = _visits(members, asking, shared, k)
+    # One row for each leaf; a query's own vector is not among its neighbours.
+    sizes = spark.sparkContext.broadcast(dict(map(tuple, indexed.groupBy("leaf").count().collect())))
 
     def visited(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            leaves = [shared.value.leaves(np.asarray(v), visits) for v in batch["vector"]]
+            leaves = [shared.value.leaves(np.asarray(v), visits, sizes.value, k + 1) for v in batch["vector"]]
             yield batch.assign(leaf=leaves).explode("leaf").astype({"leaf": "int64"})
 
     routed = saved(asking.mapInPandas(visited, "id long, vector array<double>, leaf long"))

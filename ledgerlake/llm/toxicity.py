@@ -35,8 +35,8 @@ from ledgerlake.llm.toxicity_grammar import (
     read_clause,
 )
 
-#: Labelled documents of each class used for the fit, and entries of the lexicon.
-SAMPLE, LEXICON = 10_000, 50_000
+#: Labelled documents of each class used for the fit.
+SAMPLE = 10_000
 #: Characters of a word's beginning that may be an entry.
 STEMS = range(3, 9)
 #: Pseudo-documents at the average toxicity that hold back rare entries.
@@ -49,7 +49,9 @@ SURPRISE = 1.5
 LISTED_WEIGHT = 2.0
 
 _WORD = re.compile(r"\w+")
-_CLAUSES = re.compile(r"[.!?;:\n]+")
+#: A colon ends no clause: what follows it may be what somebody said.
+_CLAUSES = re.compile(r"[.!?;\n]+")
+_PRIOR = prior_weights()
 _SYMBOL = {word: symbol for symbol, words in ROLES.items() for word in words.split()}
 
 
@@ -87,6 +89,10 @@ class ToxicityModel:
         parts = ((toxic, rate * texts), (clean, (1 - rate) * texts))
         return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
 
+    def is_telling(self, toxic: float, clean: float, chance: float) -> bool:
+        """Whether an entry weighs enough, on more evidence than ``chance``."""
+        return self.entry_weight(toxic, clean) >= LEAST_WEIGHT and self.surprise(toxic, clean) >= chance
+
     def word_weight(self, word: str, own: tuple[float, float] = (0, 0)) -> float:
         """The strongest entry of a word; ``own`` takes a sample text's own count out."""
         if own == (0, 0) and word in self._known:
@@ -103,8 +109,8 @@ class ToxicityModel:
         return weight
 
     def features(self, text: str | None, own: tuple[float, float] = (0, 0)) -> np.ndarray:
-        """One, the summed weight of each reading's clauses, the strongest weight and the
-        weight of all matches for every hundred words."""
+        """One, the summed weight of each reading's clauses, the strongest clause weighed by
+        its reading, and the weight of all matches for every hundred words."""
         out = np.zeros(READINGS + 3)
         out[0] = 1
         lower = (text or "").lower()
@@ -124,9 +130,9 @@ class ToxicityModel:
             ]
             if match := read_clause(symbols, [strong.get(w, 0.0) for w in words]):
                 out[1 + match[0]] += match[1]
+                out[-2] = max(out[-2], _PRIOR[match[0]] * match[1])
         out[-1] = np.log1p(100 * out[1:-2].sum() / length)
         out[1:-2] = np.log1p(out[1:-2])
-        out[-2] = max(strong.values())
         return out
 
     def score(self, text: str | None) -> float:
@@ -157,37 +163,30 @@ def _sketch(text: str) -> int:
     return min(xxhash.xxh64_intdigest(r) for r in runs) >> 1
 
 
-def _entry_counts(known=None):
-    """Count the texts that hold each lexicon entry, or each of the ``known`` ones."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                entries = {e for w in _words(text) for e in _entries(w)}
-                found.update(entries if known is None else entries & known.value)
-        if found:
-            yield pd.DataFrame({"entry": list(found), "n": list(found.values())})
-
-    return run
+def _entry_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count the toxic and the clean texts that hold each lexicon entry."""
+    found: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            found[toxic].update({e for w in _words(text) for e in _entries(w)})
+    if entries := list(found[0] | found[1]):
+        yield pd.DataFrame({"entry": entries, "toxic": [found[1][e] for e in entries], "clean": [found[0][e] for e in entries]})
 
 
-def _shared_beginnings(counts: dict[str, tuple[int, float]]) -> dict[str, tuple[int, float]]:
+def _shared_beginnings(counts: DataFrame) -> DataFrame:
     """The counts, with each beginning's most frequent word taken out of the beginning's own.
 
     What is left speaks for the beginning itself: ``worthless`` says nothing about ``work``.
     """
-    leading: dict[str, tuple[int, float]] = {}
-    for word, count in counts.items():
-        if not word.endswith("*"):
-            for entry in _entries(word)[1:]:
-                leading[entry] = max(leading.get(entry, (0, 0.0)), count)
-    return {
-        entry: (toxic - leading[entry][0], max(0.0, clean - leading[entry][1]))
-        if entry in leading
-        else (toxic, clean)
-        for entry, (toxic, clean) in counts.items()
-    }
+    lengths = F.filter(F.array(*map(F.lit, STEMS)), lambda n: n < F.length("entry"))
+    beginnings = F.transform(lengths, lambda n: F.concat(F.substring("entry", 1, n), F.lit("*")))
+    words = counts.where(~F.endswith("entry", F.lit("*")))
+    leading = words.select(F.explode(beginnings).alias("entry"), F.struct("toxic", "clean").alias("word"))
+    return counts.join(leading.groupBy("entry").agg(F.max("word").alias("word")), "entry", "left").select(
+        "entry",
+        (F.col("toxic") - F.coalesce("word.toxic", F.lit(0))).alias("toxic"),
+        F.greatest(F.col("clean") - F.coalesce("word.clean", F.lit(0)), F.lit(0)).alias("clean"),
+    )
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -220,38 +219,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> To
     texts = saved(
         texts.select("text", "toxic")
         .mapInPandas(sketched, "text string, toxic int, sketch long")
-        .dropDuplicates(["sketch"])
-        .select("text", "toxic")
+        .groupBy("sketch")
+        .agg(F.max(F.struct("toxic", "text")).alias("one"))
+        .select("one.text", "one.toxic")
     )
     seen = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not seen.get(1) or not seen.get(0):
         return ToxicityModel()
 
-    toxic = (
-        texts.where("toxic = 1")
-        .mapInPandas(_entry_counts(), "entry string, n long")
-        .groupBy("entry")
-        .agg(F.sum("n").alias("n"))
-        .where("n >= 2")
-        .orderBy(F.desc("n"), "entry")
-        .limit(LEXICON)
-    )
-    entries = {r["entry"]: r["n"] for r in toxic.collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(set(entries))
-
-    clean = texts.where("toxic = 0").mapInPandas(_entry_counts(shared), "entry string, n long")
-    clean_counts = {r[0]: r[1] for r in clean.groupBy("entry").agg(F.sum("n")).collect()}
     # Clean texts stand for all clean labels: one counts as many as it was drawn from.
     scale = rates[1] / rates[0]
-    counts = {e: (n, clean_counts.get(e, 0) * scale) for e, n in entries.items()}
-    model = ToxicityModel(_shared_beginnings(counts), seen[1], seen[0] * scale)
+    counts = texts.mapInPandas(_entry_counts, "entry string, toxic long, clean long").groupBy("entry")
+    counts = saved(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic >= 2"))
+    model = ToxicityModel({}, seen[1], seen[0] * scale)
     # Among many entries some look toxic by chance, so more entries ask for more evidence.
-    chance = SURPRISE * math.log(max(2, len(counts)))
-    model.counts = {
-        e: c
-        for e, c in model.counts.items()
-        if model.entry_weight(*c) >= LEAST_WEIGHT and model.surprise(*c) >= chance
-    }
+    chance = SURPRISE * math.log(max(2, counts.count()))
+    untaught = docs.sparkSession.sparkContext.broadcast(model)
+
+    def telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = [(toxic, clean * scale) for toxic, clean in zip(batch["toxic"], batch["clean"], strict=True)]
+            kept = [untaught.value.is_telling(*pair, chance) for pair in pairs]
+            yield batch[np.array(kept, bool)]
+
+    lexicon = _shared_beginnings(counts).mapInPandas(telling, "entry string, toxic long, clean long")
+    model.counts = {r["entry"]: (r["toxic"], r["clean"] * scale) for r in lexicon.collect()}
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,9 @@
 Words become symbols: insult, threat, target, negation, reporting word or other.
 Four transducers read the symbols of a clause side by side, each with one
 concern; composed, they form one table that says of every insult or threat
-whether it is aimed at someone, negated or merely reported.
+whether it is aimed at someone, negated or merely reported. A target or a reporting
+word may also follow, as in "I will kill you" or "you idiot, he said", so two of them
+read the clause backwards as well.
 """
 
 from __future__ import annotations
@@ -71,6 +73,9 @@ def compose(*parts: Transducer) -> dict[tuple[int, int], tuple[int, int]]:
 
 
 GRAMMAR = compose(_match(), _latch(TARGET), _reach(NEGATION, NEGATION_REACH), _latch(REPORT))
+#: What may also stand after a match: a target or a reporting word.
+BACKWARDS = compose(_latch(TARGET), _latch(REPORT))
+_BITS = (0, 2, 8, 10)
 #: Readings of a match: every combination of threat, targeted, negated and reported.
 READINGS = 16
 
@@ -85,9 +90,13 @@ def prior_weights() -> list[float]:
 
 def read_clause(symbols: list[int], weights: list[float]) -> tuple[int, float] | None:
     """The reading and weight of the strongest match of a clause."""
+    state, following = 0, []
+    for symbol in reversed(symbols):
+        state, marks = BACKWARDS[state, symbol]
+        following.append(_BITS[marks])
     state, best = 0, None
-    for symbol, weight in zip(symbols, weights, strict=True):
+    for symbol, weight, after in zip(symbols, weights, reversed(following), strict=True):
         state, marks = GRAMMAR[state, symbol]
         if symbol in (INSULT, THREAT) and (best is None or weight > best[1]):
-            best = (marks, weight)
+            best = (marks | after, weight)
     return best

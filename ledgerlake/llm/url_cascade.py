@@ -10,6 +10,9 @@ corpus that are not listed; the second filter encodes those, the third the
 listed keys that the second accepts by mistake, and so on until a filter makes
 no mistake. The first filter that rejects a key decides, so the answer is exact
 for every key of the corpus the cascade was built over.
+
+The filters travel with the plan. They take one to three bytes for each listed key, so
+a list of a million hosts, which the driver holds anyway, adds a few megabytes.
 """
 
 from __future__ import annotations
@@ -24,9 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import ascii_lower, read_table, saved
 
-#: Most bits of one filter, which the plan carries as a literal (512 KB).
-MAX_BITS = 1 << 22
-_WORD = 32
+_WORD = 64
 
 #: Rules of the page filter: (verdict, host and path prefix).
 PAGE_RULES = (
@@ -48,16 +49,17 @@ class Level:
 
     def positions(self, key: Column) -> list[Column]:
         return [
-            F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(j)), F.lit(self.bits)).cast("int")
+            F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(j)), F.lit(self.bits).cast("long"))
             for j in range(self.hashes)
         ]
 
     def accepts(self, key: Column) -> Column:
-        words = F.expr(f"array({','.join(f'{w}L' for w in self.words)})")
+        # One text, which the optimizer turns into an array once: no limit on its length.
+        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
 
         def is_set(at: Column) -> Column:
             word = F.element_at(words, (F.floor(at / _WORD) + 1).cast("int"))
-            return F.getbit(word, at % _WORD) == 1
+            return F.getbit(word, (at % _WORD).cast("int")) == 1
 
         return reduce(Column.__and__, [is_set(p) for p in self.positions(key)])
 
@@ -66,13 +68,13 @@ def _filter_of(keys: DataFrame, count: int, rate: float, seed: int) -> Level:
     """A Bloom filter over the ``key`` column with about the given rate of false answers."""
     hashes = max(1, round(-math.log2(rate)))
     bits = max(64, math.ceil(max(count, 1) * hashes / math.log(2)))
-    if bits > MAX_BITS:
-        raise ValueError(f"{count} keys need {bits} bits; a filter holds {MAX_BITS}")
     level = Level(bits, hashes, seed)
-    found = keys.select(F.explode(F.array(*level.positions(F.col("key")))).alias("at")).distinct()
+    at = keys.select(F.explode(F.array(*level.positions(F.col("key")))).alias("at"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("at") % _WORD).cast("int"))
+    found = at.groupBy(F.floor(F.col("at") / _WORD).alias("word")).agg(F.bit_or(bit).alias("bits"))
     words = [0] * -(-bits // _WORD)
-    for (at,) in found.collect():  # at most ``bits`` rows
-        words[at // _WORD] |= 1 << (at % _WORD)
+    for row in found.collect():  # one row for each word of the filter
+        words[row["word"]] = row["bits"]
     return Level(bits, hashes, seed, tuple(words))
 
 

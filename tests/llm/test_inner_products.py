@@ -89,7 +89,7 @@ def test_empty_tables_give_no_rows(vectors):
 def test_products_stay_exact_for_large_numbers(size):
     left = np.array([[size, -size + 1, 3], [1, 2, 3]])
     exact = left.astype(object) @ left.astype(object).T
-    assert inner_products.products(left, left).tolist() == np.clip(exact, -(1 << 63), (1 << 63) - 1).tolist()
+    assert inner_products.products(*inner_products.exact_types(left, left)).tolist() == np.clip(exact, -(1 << 63), (1 << 63) - 1).tolist()
 
 
 @pytest.mark.parametrize("build", [exact_search.KDTree, hard_negatives.CoverTree])

@@ -35,6 +35,16 @@ def test_neighbours_reach_their_recall(spark, monkeypatch):
     assert hits >= 0.9 * 800
 
 
+def test_an_outlier_in_a_tiny_leaf_still_gets_all_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF", 20)
+    random = np.random.default_rng(2)
+    matrix = np.repeat(random.normal(size=(20, 4)) * 50, 50, axis=0) + random.normal(size=(1000, 4)) * 0.01
+    matrix[::100] = random.normal(size=(10, 4)) * 5000  # far from everything and from each other
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0).groupBy("query_id").count().collect()
+    assert len(found) == 50 and {r["count"] for r in found} == {10}
+
+
 def test_toxicity_on_held_out_labels(spark):
     root = data_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
@@ -111,3 +121,27 @@ def test_a_beginning_that_toxic_words_share_covers_further_ones(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = toxicity.fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic")))
     assert model.score("he is a grumpfing") > 0.5 > model.score("he is a green thing")
+
+
+def test_a_target_or_a_report_may_follow():
+    # Made-up sentences.
+    model = toxicity.ToxicityModel()
+
+    def reading(text):
+        return [i for i, weight in enumerate(model.features(text)[1:-2]) if weight]
+
+    assert reading("I will kill you") == [3]  # a threat that is aimed at someone
+    assert reading("the idiot") == [0]
+    for text in ("He said: you idiot", "you idiot, he said"):
+        assert reading(text) == [10]  # aimed and reported
+        assert model.score(text) < model.score("you idiot")
+
+
+def test_common_harmless_words_do_not_push_out_a_rare_insult(spark):
+    # Made-up texts: every toxic one shares 900 words with a clean one, few hold the insult.
+    filler = [" ".join(f"w{i % 90}x{j}" for j in range(900)) for i in range(180)]
+    rows = [(i, f"{filler[i]} {'you snorkwit' if i < 60 and i % 3 == 0 else 'well'} t{i}") for i in range(180)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("toxic"))
+    model = toxicity.fit_toxicity(docs, labels)
+    assert "snorkwit" in model.counts and not any(e.startswith("w1x") for e in model.counts)
