@@ -5,8 +5,11 @@ may disclose as much: a label, a name or a street that hardly ever occurs
 elsewhere tells what stood there even after the value is cut. How strongly a
 term reveals a value is estimated over the whole corpus: the share of the
 different texts with the term in which that value stands beside it. The value a
-term reveals most decides. A term may also point to several values, such as all
-numbers of one person; then the share of its occurrences beside any value counts.
+term reveals most decides. The share must also exceed chance: a value that most texts
+hold is no secret that a term could give away, so the term's pointwise mutual
+information with the value has to reach ``BITS``. A term may also point to several
+values, such as all numbers of one person; then the share of its occurrences beside
+any value counts, against that of all words.
 Terms above one threshold are generalised, those above a higher one removed,
 wherever they stand, together with the values.
 
@@ -30,6 +33,8 @@ SUPPORT = 3
 #: Shares of a term beside protected values: generalise from the first on, remove
 #: from the second on.
 GENERALISE, REMOVE = 0.5, 0.9
+#: Least information in bits: one says that the term doubles the chance of the value.
+BITS = 1.0
 #: How far an estimated number of texts may exceed the true one: six standard errors.
 ESTIMATE_ERROR, ESTIMATE_SLACK = 0.05, 1.3
 #: Terms that may be sent to every task (under 10 MB).
@@ -156,23 +161,35 @@ def revealing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     ``near`` has a row for each ``term`` beside a ``value``, ``texts`` has every text as
     ``__text``. Both have ``row`` and ``text_sum`` of the row and ``body``, a hash of the text.
     """
-    pairs = near.groupBy("term", "value").agg(F.count_distinct("body").alias("together"))
-    strongest = pairs.groupBy("term").agg(F.count("*").alias("values"), F.max("together").alias("together"))
-    places = near.groupBy("term").agg(F.count_distinct("row", "text_sum", "start").alias("beside"))
+    found = F.regexp_extract_all("__text", F.lit(TERM), 0)
+    size = texts.agg(
+        F.approx_count_distinct("body", ESTIMATE_ERROR).alias("bodies"), F.sum(F.size(found)).alias("words")
+    ).first()
+    holding = near.groupBy("value").agg((F.count_distinct("body") / F.lit(max(1, size["bodies"]))).alias("chance"))
+    pairs = near.groupBy("term", "value").agg(F.count_distinct("body").alias("together")).join(holding, "value")
+    # The value that the term stands beside most often; of several, the rarest.
+    strongest = pairs.groupBy("term").agg(
+        F.count("*").alias("values"), F.max(F.struct("together", (-F.col("chance")).alias("rarity"))).alias("best")
+    ).select("term", "values", "best.together", (-F.col("best.rarity")).alias("chance"))
+    places = saved(near.groupBy("term").agg(F.count_distinct("row", "text_sum", "start").alias("beside")))
     candidates = saved(
         strongest.join(places, "term").where((F.col("values") >= SUPPORT) | (F.col("together") >= SUPPORT))
     )
-    found = F.regexp_extract_all("__text", F.lit(TERM), 0)
+    every = places.agg(F.sum("beside")).first()[0] or 0
     words = texts.select("body", F.explode(found).alias("term")).withColumn("term", F.lower("term"))
     totals = _among(words, candidates).groupBy("term").agg(
         F.count("*").alias("total"), F.approx_count_distinct("body", ESTIMATE_ERROR).alias("about")
     )
-    any_value = F.when(F.col("values") >= SUPPORT, F.least(F.col("beside") / F.col("total"), F.lit(1.0)))
-    any_value = F.coalesce(any_value, F.lit(0.0))
+
+    def telling(share: Column, support: str, chance: Column) -> Column:
+        """The share, if it has support and exceeds chance by enough bits; else 0."""
+        return F.when((F.col(support) >= SUPPORT) & (share >= chance * 2**BITS), share).otherwise(0.0)
+
+    beside = F.least(F.col("beside") / F.col("total"), F.lit(1.0))
+    any_value = telling(beside, "values", F.lit(every / max(1, size["words"] or 0)))
 
     def one_value(texts: Column) -> Column:
-        share = F.least(F.col("together") / texts, F.lit(1.0))
-        return F.when(F.col("together") >= SUPPORT, share).otherwise(0.0)
+        return telling(F.least(F.col("together") / texts, F.lit(1.0)), "together", F.col("chance"))
 
     # Exact numbers of texts are counted only for terms that may pass: common words are in all texts.
     likely = saved(

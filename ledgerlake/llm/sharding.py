@@ -60,6 +60,17 @@ class Topology:
         rack = Node(f"rack-of-shard-{n}", children=(Node(f"shard-{n}", weight),))
         return Topology((*self.regions, Node(f"region-{at}-of-shard-{n}", children=(rack,))))
 
+    @classmethod
+    def grown(cls, shards: int, first: int = 16) -> Topology:
+        """``shards`` shards: the first ones at once, every further one as ``with_shard`` adds it.
+
+        So the number of shards alone decides where a key lies, however it was reached.
+        """
+        topology = cls.uniform(min(shards, first))
+        for _ in range(first, shards):
+            topology = topology.with_shard()
+        return topology
+
     @property
     def shard_count(self) -> int:
         return sum(len(rack.children) for region in self.regions for rack in region.children)
@@ -136,7 +147,7 @@ def document_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFra
 
     Size is the text's UTF-8 length plus one; a NULL text counts as empty.
     """
-    topology = Topology.uniform(shards)
+    topology = Topology.grown(shards)
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = read_table(spark, root, "documents").select(
         "doc_id",

@@ -76,6 +76,14 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     assert len(sizes) == 17 and max(sizes) < 1.15 * 20000 / 17 and min(sizes) > 0.85 * 20000 / 17
 
 
+def test_the_number_of_shards_alone_decides(spark):
+    keys = spark.range(5000).withColumnRenamed("id", "key")
+    for shards in (16, 17, 19):
+        now, more = sharding.Topology.grown(shards), sharding.Topology.grown(shards + 1)
+        both = sharding.assign_shards(sharding.assign_shards(keys, "key", now.with_shard()), "key", more, "other")
+        assert both.where("shard <> other").count() == 0
+
+
 def test_slots_are_gapless_within_shards(spark):
     found = sharding.document_shards(spark, data_dir("odd"))
     slots = found.groupBy("shard").agg(F.sort_array(F.collect_list("slot")).alias("s"), F.count("*").alias("n"))
