@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -138,14 +139,21 @@ class SqlRun:
     report: DataFrame
 
 
-def _bytes_read(spark: SparkSession, group: str) -> int:
-    """Bytes that the jobs of a group read from storage, as their tasks counted them."""
+def _bytes_read(spark: SparkSession, group: str) -> int | None:
+    """Bytes that the jobs of a group read from storage, as their tasks counted them.
+
+    None when Spark no longer has the count; the statement's result doesn't depend on it.
+    """
     context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty(10_000)
-    tracker = spark.sparkContext.statusTracker()
-    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
-    stages = {stage for job in jobs if job for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+    try:
+        context.listenerBus().waitUntilEmpty(10_000)
+        tracker = spark.sparkContext.statusTracker()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+        stages = {stage for job in jobs if job for stage in job.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).inputBytes() for stage in stages)
+    except Py4JJavaError as error:
+        log.warning("bytes read are unknown: %s", reason(error))
+        return None
 
 
 def run_sql(spark: SparkSession, text: str, results_dir: str | None = None) -> SqlRun:
