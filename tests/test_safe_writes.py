@@ -71,6 +71,7 @@ def test_a_failed_rerun_leaves_the_earlier_table(spark):
 
 def test_a_managed_table_is_never_dropped(spark, odd):
     spark.sql("CREATE DATABASE IF NOT EXISTS staging")
+    spark.sql(f"ALTER DATABASE staging SET LOCATION '{scratch()}'")  # no other table's files lie there
     if spark.catalog.tableExists("staging.sales_lines"):
         catalog.drop_definition(spark, "staging.sales_lines")
     spark.range(3).write.saveAsTable("staging.sales_lines")
