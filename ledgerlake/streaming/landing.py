@@ -50,8 +50,9 @@ def split_records(records: DataFrame, schema: StructType) -> tuple[DataFrame, Da
     blank = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema.fields}
     typed = {f.name: blank[f.name].try_cast(f.dataType) for f in schema.fields}
     malformed = F.col(RAW).isNotNull()
-    for name, value in typed.items():
-        malformed |= blank[name].isNotNull() & value.isNull()
+    for f in schema.fields:
+        if not isinstance(f.dataType, StringType):  # any text is a string
+            malformed |= blank[f.name].isNotNull() & typed[f.name].isNull()
     good = records.where(~malformed).select(*(value.alias(name) for name, value in typed.items()))
     return good, records.where(malformed)
 
