warehouse_run_log: count layers while they are written

Symptom: Every warehouse build read its staging, cleaned and fact layers once more after writing them, only to count their rows for the log.
Evidence: Two builds over 1.8 million sales lines read 48,621,059 rows; 8.6 million of them belonged to these counts.
Fix: The rows are counted by the write itself (an Observation), as conversion and the business report already do. The checks still read what was written.
Effect: at 1 GB of input CPU 1088 -> 1066 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 7.47 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4490 -> 3210 s, shuffle 2.77 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 46.73 -> 46.72 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 952 -> 1064 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 7.44 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -496,6 +496,12 @@ def _obeys_cleaning(lines: DataFrame) -> None:
         raise ValueError("cleaned lines with a negative quantity or a price that is not positive")
 
 
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and their number once they have been written: no later job reads them to count."""
+    written = Observation()
+    return rows.observe(written, F.count(F.lit(1)).alias("rows")), written
+
+
 def build_warehouse(
     spark: SparkSession, source: str | list[str], root: str, clean: bool = True, multi_line: bool | None = None
 ) -> DataFrame:
@@ -514,13 +520,15 @@ def build_warehouse(
     wh.create_namespaces()
 
     def ingest() -> int:
-        lines = read_sales_csv(spark, source, multi_line=multi_line)
-        return wh.save("staging", "sales_lines", lines, check=_not_empty).count()
+        lines, written = _counted(read_sales_csv(spark, source, multi_line=multi_line))
+        wh.save("staging", "sales_lines", lines, check=_not_empty)
+        return written.get["rows"]
 
     def cleaning() -> int:
         lines = spark.table("staging.sales_lines")
-        layer = clean_sales(lines) if clean else drop_keyless(lines)
-        return wh.save("staging", "sales_clean", layer, check=_obeys_cleaning if clean else _has_keys).count()
+        layer, written = _counted(clean_sales(lines) if clean else drop_keyless(lines))
+        wh.save("staging", "sales_clean", layer, check=_obeys_cleaning if clean else _has_keys)
+        return written.get["rows"]
 
     def dimensions() -> int:
         cleaned = spark.table("staging.sales_clean")
@@ -541,8 +549,9 @@ def build_warehouse(
         return sum(rows.count() for table, rows in saved.items() if table in STAR_SCHEMAS)
 
     def fact() -> int:
-        built = dims.fact_sales(spark.table("staging.sales_clean"))
-        return wh.replace_facts({BUILT: wh.write("analytics", FACTS, built, _numbered)}).count()
+        built, written = _counted(dims.fact_sales(spark.table("staging.sales_clean")))
+        wh.replace_facts({BUILT: wh.write("analytics", FACTS, built, _numbered)})
+        return written.get["rows"]
 
     entries, failed = [], False
     for step, run in zip(BUILD_STEPS, (ingest, cleaning, dimensions, fact)):

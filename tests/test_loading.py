@@ -80,6 +80,21 @@ def test_build_warehouse_with_and_without_cleaning(spark, clean, expected_quanti
     assert quantities == expected_quantities
 
 
+@pytest.mark.parametrize("price,kept", [("5.00", 2), ("0.00", 0)])
+def test_build_counts_its_layers_while_writing_them(spark, monkeypatch, price, kept):
+    root = tempfile.mkdtemp(prefix="ledgerlake-build-")
+    source = os.path.join(root, "sales.csv")
+    with open(source, "w") as fh:  # made-up lines; those without a price are dropped
+        fh.write(RAW_CSV.replace("5.00", price).replace(",,,1,2024-01-08 09:00:00,1.00", ",,,1,,"))
+    frame, counted = type(spark.range(1)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda self: counted.append(self.columns) or count(self))
+    steps = {r.step: (r.status, r.records) for r in build_warehouse(spark, source, f"{root}/wh").collect()}
+    assert steps["Data Ingestion"] == ("success", 3)
+    assert steps["Data Cleaning"] == steps["Fact Table Loading"] == ("success", kept)
+    assert STAGING_SCHEMA.names not in counted and STAR_SCHEMAS["fact_sales"].names not in counted
+
+
 def test_build_warehouse_stops_at_first_failure(spark):
     root = tempfile.mkdtemp(prefix="ledgerlake-build-")
     steps = build_warehouse(spark, os.path.join(root, "absent.csv"), f"{root}/wh").collect()
