find_table_keys: find the keys of a table in fewer passes

Symptom: The search for keys first compared whole rows in every table, then counted columns in table order, and shuffled every other column each time.
Evidence: Over nine tables it read 9,534,489 rows and shuffled 613 MB. Tables with a one-column key had no use for the comparison of whole rows, which such a key makes needless.
Fix: The pass that counts NULLs also estimates how many values each column has. Columns with the most values are tried first, whole rows are compared only where no column comes near the number of rows, and columns that would complete a known key are no longer carried along. Every key is still counted exactly over all rows.
Effect: at 1 GB of input CPU 1240 -> 1235 s, shuffle 9.03 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.05 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4304 -> 2871 s, shuffle 37.58 -> 27.38 GB, spill 0.00 -> 0.00 GB, read 22.01 -> 15.95 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1469 -> 959 s, shuffle 7.28 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.74 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -2,7 +2,8 @@
 
 Sets are tried level by level, single columns first. Whatever holds a known key is no
 minimal one. A set that fails gives two rows that share its values; every set of columns on
-which these rows agree fails too, so few sets are counted.
+which these rows agree fails too, so few sets are counted. Columns with the most different
+values come first: they are keys themselves, or few rows share a value and agree on much else.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.tables import MARKETPLACE_TABLES, read_table
 
+#: Estimates of different values are within 15 % of the truth (three standard errors).
+NEARLY = 0.85
+
 
 def _agreeing(table: DataFrame, columns: tuple[str, ...], others: list[str]) -> set[str] | None:
     """Columns on which some rows agree that share ``columns``; None if no two rows do."""
@@ -31,22 +35,38 @@ def minimal_keys(table: DataFrame) -> list[tuple[str, ...]]:
     Key columns are NULL in no row. In an empty table every column is a key; a table that
     repeats a row has none.
     """
-    nulls = table.agg(*(F.count_if(F.col(c).isNull()).alias(c) for c in table.columns)).first()
-    filled = [c for c in table.columns if not nulls[c]]
-    if not filled or _agreeing(table, tuple(filled), []) is not None:
+    names = table.columns
+    counted = table.agg(
+        *(F.count_if(F.col(c).isNull()).alias(c) for c in names),
+        F.count("*").alias("__rows"),
+        F.array(*(F.approx_count_distinct(c) for c in names)).alias("__values"),
+    ).first()
+    values = dict(zip(names, counted["__values"], strict=True))
+    filled = [c for c in names if not counted[c]]
+    if not filled:
+        return []
+    # A column that may be a key is tried first, as a key also tells that no row repeats.
+    if max(map(values.get, filled)) < NEARLY * counted["__rows"] and _agreeing(table, tuple(filled), []) is not None:
         return []
     keys: list[tuple[str, ...]] = []
     shared: list[set[str]] = []
+
+    def holds_key(columns: set[str]) -> bool:
+        return any(columns >= set(k) for k in keys)
+
     for size in range(1, len(filled) + 1):
-        for columns in combinations(filled, size):
-            if any(set(columns) >= set(k) for k in keys) or any(set(columns) <= s for s in shared):
+        for columns in combinations(sorted(filled, key=values.get, reverse=True), size):
+            if holds_key(set(columns)) or any(set(columns) <= s for s in shared):
                 continue
-            agreeing = _agreeing(table, columns, [c for c in filled if c not in columns])
+            # Rows that share these values never agree on a column that would complete a key.
+            others = [c for c in filled if c not in columns and not holds_key({*columns, c})]
+            agreeing = _agreeing(table, columns, others)
             if agreeing is None:
                 keys.append(columns)
             else:
                 shared.append(agreeing)
-    return keys
+    in_order = [tuple(c for c in names if c in k) for k in keys]
+    return sorted(in_order, key=lambda k: (len(k), [names.index(c) for c in k]))
 
 
 def table_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -93,6 +93,26 @@ def test_keys_of_several_columns(spark):
     assert keys.minimal_keys(table.where("false")) == [("a",), ("b",), ("c",), ("d",), ("e",)]
 
 
+def test_keys_need_few_passes(spark, monkeypatch):
+    passes, agreeing = [], keys._agreeing
+    monkeypatch.setattr(keys, "_agreeing", lambda t, columns, others: passes.append((columns, others)) or agreeing(t, columns, others))
+    table = spark.createDataFrame([(i % 2, i // 2, i) for i in range(40)], "side int, pair int, id int")
+    assert keys.minimal_keys(table) == [("id",), ("side", "pair")]
+    assert passes == [(("id",), ["side", "pair"]), (("pair",), ["side"]), (("side",), ["pair"]), (("pair", "side"), [])]
+
+
+@pytest.mark.parametrize("rows", [
+    [(1, 1, "x"), (1, 1, "x"), (1, 2, "y"), *((i, i, "z") for i in range(2, 30))],  # a repeated row beside a similar one
+    [(1, 1, None), (1, 2, None), (2, 1, "x"), (2, 2, "x")],
+    [(None, None, None)] * 2,
+    [(i, 7, "x") for i in range(9)],
+    [(0, i, "") for i in range(9)] + [(1, i, " ") for i in range(9)],
+])
+def test_keys_of_odd_rows(spark, rows):
+    table = spark.createDataFrame(rows, "a int, b int, c string")
+    assert keys.minimal_keys(table) == _plain_keys(table)
+
+
 def test_city_spellings(spark, odd):
     t = Marketplace(spark, odd)
     counts = Counter(
